@@ -41,7 +41,12 @@ def rank_by_uniform(
     group_cols = list(group_cols)
     bucket = F.least(F.floor(F.col(u_col) * n_buckets), F.lit(n_buckets - 1)).cast("int")
     tagged = df.withColumn("_bucket", bucket)
-    counts = tagged.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_bucket_n"))
+    aggs = [F.count(F.lit(1)).alias("_bucket_n")]
+    if max_rank is not None:
+        # A column limit must be constant within a group (a per-stratum quota).
+        limit = max_rank if isinstance(max_rank, Column) else F.lit(int(max_rank))
+        aggs.append(F.min(limit).alias("_limit"))
+    counts = tagged.groupBy(*group_cols, "_bucket").agg(*aggs)
     before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*group_cols)
     offsets = counts.select(
@@ -49,17 +54,18 @@ def rank_by_uniform(
         "_bucket",
         F.coalesce(F.sum("_bucket_n").over(before), F.lit(0)).alias("_offset"),
         F.sum("_bucket_n").over(whole).alias(size_col),
+        *([F.col("_limit")] if max_rank is not None else []),
     )
     if max_rank is not None:
-        limit = F.lit(max_rank) if not isinstance(max_rank, Column) else max_rank
-        offsets = offsets.where(F.col("_offset") < limit)
+        offsets = offsets.where(F.col("_offset") < F.col("_limit"))
+    if size_col in tagged.columns:
+        tagged = tagged.drop(size_col)
     # Bounded by groups x buckets rows, so broadcasting it is safe.
     joined = tagged.join(F.broadcast(offsets), on=[*group_cols, "_bucket"], how="inner")
     within = Window.partitionBy(*group_cols, "_bucket").orderBy(F.col(u_col), F.col(tie_col))
     ranked = joined.withColumn(rank_col, (F.col("_offset") + F.row_number().over(within)).cast("bigint"))
     if max_rank is not None:
-        limit = F.lit(max_rank) if not isinstance(max_rank, Column) else max_rank
-        ranked = ranked.where(F.col(rank_col) <= limit)
+        ranked = ranked.where(F.col(rank_col) <= F.col("_limit")).drop("_limit")
     return ranked.drop("_bucket", "_offset")
 
 
