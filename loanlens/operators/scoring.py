@@ -28,6 +28,13 @@ def fixed_logit(df: DataFrame | None = None):
     return F.lit(FIXED_INTERCEPT) + F.col("log_income") - F.col("log_loan_amount") + tract
 
 
+def fixed_score_of(cols: dict) -> F.Column:
+    """Fixed scorecard probability from a dict of input columns."""
+    tract = F.coalesce(cols["tract_to_msamd_income"], F.lit(100.0))
+    z = F.lit(FIXED_INTERCEPT) + cols["log_income"] - cols["log_loan_amount"] + F.lit(0.01) * (tract - F.lit(100.0))
+    return sigmoid(z)
+
+
 def fixed_scores(rows: DataFrame, threshold: float = 0.5, model: str = "fixed") -> DataFrame:
     """Score prepared rows (with ``split``) by the fixed scorecard."""
     score = sigmoid(fixed_logit())

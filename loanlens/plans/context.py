@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from loanlens import spec
 from loanlens.operators import prepare as P
 from loanlens.operators import sampling as S
+from loanlens.operators import explain as E
 from loanlens.operators import scoring
 from loanlens.plans import build as B
 from loanlens.session import workspace
@@ -101,6 +102,43 @@ class Context:
     def test_scores(self) -> DataFrame:
         return self.fixed_scores().where(F.col("split") == "test")
 
+    def sample(self) -> DataFrame:
+        """The capped explanation sample (20,000 rows per year) of model rows."""
+        return materialize(self.spark, f"{self.root}/sample", lambda: S.sample_rows(self.model()))
+
+    def fixed_reference(self) -> DataFrame:
+        """Per-year medians of the fixed scorecard's inputs over the sample."""
+        feats = list(scoring.FIXED_WEIGHTS)
+        ref = E.reference_point(self.sample(), numeric=feats, categorical=[])
+        return ref.groupBy("year").pivot("feature", feats).agg(F.first("numeric_value"))
+
+    def fixed_attributions(self) -> DataFrame:
+        """Integrated gradients of the fixed scorecard for every sampled row."""
+
+        def make() -> DataFrame:
+            return E.linear_integrated_gradients(
+                self.sample(),
+                scoring.FIXED_WEIGHTS,
+                scoring.FIXED_INTERCEPT,
+                self.fixed_reference(),
+                centers=scoring.FIXED_CENTERS,
+                fill=scoring.FIXED_CENTERS,
+            )
+
+        return materialize(self.spark, f"{self.root}/ig_fixed", make).select(*E.ATTR_COLUMNS)
+
+    def fixed_shapley(self) -> DataFrame:
+        """Exact Shapley values of the fixed scorecard for the first 500 sampled rows."""
+
+        def make() -> DataFrame:
+            s = self.sample()
+            feats = list(scoring.FIXED_WEIGHTS)
+            explained = s.where(F.col("sample_rank") <= 500).select("year", "app_id", *feats)
+            background = s.where(F.col("sample_rank") <= 100).select("year", *feats)
+            return E.exact_shapley(explained, background, feats, scoring.fixed_score_of)
+
+        return materialize(self.spark, f"{self.root}/shap_fixed", make)
+
     def year_pairs(self) -> DataFrame:
         return self.table("year_pairs").select("comparison", F.col("year_a").cast("int"), F.col("year_b").cast("int"))
 

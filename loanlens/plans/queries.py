@@ -13,12 +13,21 @@ from pyspark.sql import types as T
 
 from loanlens import spec
 from loanlens.functions.columns import parse_number
+from loanlens.operators import drift as D
+from loanlens.operators import explain as E
+from loanlens.operators import fairness as G
+from loanlens.operators import metrics as M
+from loanlens.operators import models as MD
 from loanlens.operators import prepare as P
+from loanlens.operators import profile as PR
 from loanlens.operators import sampling as S
+from loanlens.plans import audit as AU
+from loanlens.plans import evaluation as EV
 from loanlens.plans.context import Context
 from loanlens.sources import ledger
 from loanlens.sources import registers as R
 from loanlens.sources.tables import read_processed as _read_processed
+from loanlens.sources.tables import write_table
 from loanlens.streaming import filings as FL
 
 # ---------------------------------------------------------------- scans
@@ -240,3 +249,254 @@ def bootstrap_resample(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixed stand-in scorecard scores for every model row."""
     return Context(spark, data_dir).fixed_scores()
+
+
+# ---------------------------------------------------------------- evaluation
+
+
+def auc_gini(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC AUC and Gini of test scores per year and model."""
+    return M.auc_gini(Context(spark, data_dir).test_scores())
+
+
+def ks_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KS separation of test scores per year and model."""
+    return M.ks_statistic(Context(spark, data_dir).test_scores())
+
+
+def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC points of test scores."""
+    return M.roc_curve(Context(spark, data_dir).test_scores())
+
+
+def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision-recall points and average precision of test scores."""
+    return M.pr_curve(Context(spark, data_dir).test_scores())
+
+
+def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """F1-maximizing grid threshold of test scores."""
+    return M.best_f1_threshold(Context(spark, data_dir).test_scores())
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion cells of test decisions at 0.5."""
+    return M.confusion_matrix(Context(spark, data_dir).test_scores())
+
+
+def scorecard_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline metrics of test scores, rounded."""
+    return M.scorecard_metrics(Context(spark, data_dir).test_scores())
+
+
+def reliability_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibration table of test scores in ten bins."""
+    return M.reliability_bins(Context(spark, data_dir).test_scores())
+
+
+def brier_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brier score of test scores."""
+    return M.brier_score(Context(spark, data_dir).test_scores())
+
+
+def score_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class density of test scores on 49 bins."""
+    return M.score_density(Context(spark, data_dir).test_scores())
+
+
+def evaluation_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full evaluation report of test scores; writes curve tables and ledger rows."""
+    ctx = Context(spark, data_dir)
+    return EV.evaluation_report_job(spark, ctx.test_scores(), f"{ctx.root}/reports/evaluation")
+
+
+def fit_platt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Platt parameters fitted on the calibration split per year and model."""
+    ctx = Context(spark, data_dir)
+    cal = ctx.fixed_scores().where(F.col("split") == "calibration")
+    return MD.fit_platt(spark, cal)
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores after Platt scaling with the calibration-split parameters."""
+    ctx = Context(spark, data_dir)
+    scores = ctx.fixed_scores()
+    params = MD.fit_platt(spark, scores.where(F.col("split") == "calibration"))
+    return MD.calibrate(scores, params).select("year", "app_id", "calibrated")
+
+
+# ---------------------------------------------------------------- fairness
+
+
+def adverse_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adverse impact ratios of test decisions per comparison, year and model."""
+    ctx = Context(spark, data_dir)
+    air = G.adverse_impact(ctx.test_scores(), ctx.protected(), ctx.group_pairs())
+    return air.select(F.col("year").cast("int"), "model", "attribute", "minority_group", "air", "n_majority", "n_minority")
+
+
+def adverse_impact_ci(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bootstrap intervals of the adverse impact ratios (500 resamples)."""
+    ctx = Context(spark, data_dir)
+    air = G.adverse_impact(ctx.test_scores(), ctx.protected(), ctx.group_pairs())
+    ci = G.adverse_impact_ci(air, b=500)
+    return ci.select(
+        F.col("year").cast("int"), "model", "attribute", "minority_group", "ci_lo", "ci_hi", F.coalesce("B", F.lit(0)).cast("bigint").alias("B")
+    )
+
+
+def fairness_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fairness report of test decisions, written to the work folder."""
+    ctx = Context(spark, data_dir)
+    report = G.fairness_report(ctx.test_scores(), ctx.protected(), ctx.group_pairs())
+    path = f"{ctx.root}/reports/fairness"
+    write_table(report.withColumn("year", F.col("year").cast("int")), path)
+    return spark.read.parquet(path)
+
+
+def fairness_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AIR across all years per comparison, with era and change."""
+    ctx = Context(spark, data_dir)
+    air = G.adverse_impact(ctx.test_scores(), ctx.protected(), ctx.group_pairs())
+    return G.fairness_trend(air)
+
+
+# ---------------------------------------------------------------- drift
+
+
+def psi_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PSI per decile bin of test scores for each year pair."""
+    ctx = Context(spark, data_dir)
+    return D.psi_bins(ctx.test_scores(), ctx.year_pairs())
+
+
+def psi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total PSI and verdict per year pair."""
+    ctx = Context(spark, data_dir)
+    pairs = ctx.year_pairs()
+    return D.psi_summary(D.psi_bins(ctx.test_scores(), pairs), pairs)
+
+
+def _abs_attr(ctx: Context) -> DataFrame:
+    return ctx.fixed_attributions().select("year", "feature", F.abs("attribution").alias("x"))
+
+
+def welch_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Welch tests of |attribution| between the years of each pair."""
+    ctx = Context(spark, data_dir)
+    t = D.welch_test(_abs_attr(ctx), ctx.year_pairs())
+    return t.select("comparison", "feature", "t_stat", "df", "p_raw", "mean_a", "mean_b")
+
+
+def bh_adjust(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benjamini-Hochberg adjusted p-values of the Welch tests."""
+    ctx = Context(spark, data_dir)
+    return D.bh_adjust(D.welch_test(_abs_attr(ctx), ctx.year_pairs())).select("comparison", "feature", "p_bh", "drifted")
+
+
+def _drift(ctx: Context) -> DataFrame:
+    return D.explanation_drift(D.welch_test(_abs_attr(ctx), ctx.year_pairs()))
+
+
+def explanation_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance drift per year pair and feature; writes the drift table."""
+    ctx = Context(spark, data_dir)
+    path = f"{ctx.root}/reports/explanation_drift"
+    write_table(_drift(ctx), path)
+    return spark.read.parquet(path)
+
+
+def drift_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drifting features ranked by absolute change."""
+    return D.drift_ranking(_drift(Context(spark, data_dir)))
+
+
+def audit_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per year pair: score PSI and explanation drift; writes its tables."""
+    ctx = Context(spark, data_dir)
+    return AU.audit_summary_job(spark, ctx.year_pairs(), ctx.test_scores(), _abs_attr(ctx), f"{ctx.root}/reports/audit")
+
+
+# ---------------------------------------------------------------- explanations
+
+
+def reference_point(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-year medians and modal categories of the explanation sample."""
+    ref = E.reference_point(Context(spark, data_dir).sample())
+    return ref.select(F.col("year").cast("int"), "feature", "numeric_value", "category_value")
+
+
+def integrated_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integrated gradients of the fixed scorecard for every sampled row."""
+    return Context(spark, data_dir).fixed_attributions().withColumn("year", F.col("year").cast("int"))
+
+
+def bootstrap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean |attribution| per feature on 200 resamples of explained rows."""
+    return E.bootstrap_importance(Context(spark, data_dir).fixed_attributions())
+
+
+def importance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance with bootstrap interval, direction and display names."""
+    ctx = Context(spark, data_dir)
+    attr = ctx.fixed_attributions()
+    return E.importance_summary(E.bootstrap_importance(attr), attr, ctx.table("feature_labels"))
+
+
+def shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact Shapley values of the fixed scorecard against a background sample."""
+    s = Context(spark, data_dir).fixed_shapley()
+    return s.select(F.col("year").cast("int"), "app_id", "feature", "attribution", "base")
+
+
+def global_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top features by mean |attribution| per year."""
+    return E.global_importance(Context(spark, data_dir).fixed_attributions())
+
+
+def local_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attributions of the first five denied and approved applicants per year."""
+    ctx = Context(spark, data_dir)
+    return E.local_examples(ctx.fixed_attributions(), ctx.model())
+
+
+def top_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reason codes: each applicant's largest attributions."""
+    return E.top_reasons(Context(spark, data_dir).fixed_attributions())
+
+
+def strongest_denial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The denied applicant pushed hardest toward denial, per year."""
+    ctx = Context(spark, data_dir)
+    return E.strongest_denial(ctx.fixed_shapley(), ctx.model())
+
+
+def attribution_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value beside attribution for the top features of each year."""
+    return E.attribution_points(Context(spark, data_dir).fixed_attributions())
+
+
+# ---------------------------------------------------------------- profiles
+
+
+def feature_display_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display names and descriptions of the 15 model features."""
+    ctx = Context(spark, data_dir)
+    labels = ctx.table("feature_labels")
+    names = spark.createDataFrame([(f,) for f in spec.MODEL_FEATURES], "feature string")
+    return E.display_labels(names, labels).select("feature", "display_name", "description")
+
+
+def feature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of applicant income below 500 per year."""
+    return PR.feature_histogram(Context(spark, data_dir).model())
+
+
+def missingness_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null rates of raw text columns among denials and approvals."""
+    ctx = Context(spark, data_dir)
+    out = None
+    for source, df in (("legacy", ctx.legacy), ("modern", ctx.modern)):
+        part = PR.missingness_by_outcome(P.label_decisions(df), source)
+        out = part if out is None else out.unionByName(part)
+    return out
