@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlens import spec
+from loanlens.session import ship_package
 from loanlens.functions.columns import sigmoid
 from loanlens.functions.ranking import percentiles
 
@@ -223,6 +224,7 @@ def bootstrap_importance(attr: DataFrame, b: int = 200, seed: int = spec.SEED) -
     features. The explained rows of a year are a capped sample, so each
     year's group is bounded by that cap.
     """
+    ship_package(attr.sparkSession)
     rows = attr.select(F.col("year").cast("int"), "app_id", "feature", F.abs("attribution").alias("abs_attr"))
     return rows.groupBy("year").applyInPandas(_importance_fn(b, seed), _IMPORTANCE_SCHEMA)
 

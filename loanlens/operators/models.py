@@ -93,28 +93,17 @@ def newton_logistic(
     for _ in range(max_iter):
         if not active:
             break
-        coef = spark.createDataFrame([(*g, [float(v) for v in beta[g]]) for g in active], beta_schema)
-        # One coefficient row per active group: a bounded broadcast.
-        j = rows.join(F.broadcast(coef), on=by, how="inner")
-        q = sigmoid(_dot(x, "_beta", d))
-        r = w * (q - F.col(label))
-        h = w * q * (F.lit(1.0) - q)
-        aggs = [F.sum(w).alias("_W")]
-        aggs += [F.sum(r * F.col(x)[a]).alias(f"_g{a}") for a in range(d)]
-        aggs += [F.sum(h * F.col(x)[a] * F.col(x)[b]).alias(f"_h{a}_{b}") for a, b in pairs]
-        stats = j.groupBy(*by).agg(*aggs).collect()
+        if d <= 4:
+            stats = _sql_moments(spark, rows, by, d, x, label, w, beta, active, beta_schema, pairs)
+        else:
+            stats = _arrow_moments(rows, by, d, x, label, weight, beta, active)
         done = set()
-        for s in stats:
-            g = tuple(s[c] for c in by)
-            W = float(s["_W"])
+        for g, (W, gsum, hsum) in stats.items():
             if W <= 0:
                 done.add(g)
                 continue
-            grad = np.array([float(s[f"_g{a}"]) for a in range(d)]) / W + l2 * pen * beta[g]
-            hess = np.zeros((d, d))
-            for a, b in pairs:
-                hess[a, b] = hess[b, a] = float(s[f"_h{a}_{b}"]) / W
-            hess += np.diag(l2 * pen) + np.eye(d) * 1e-12
+            grad = gsum / W + l2 * pen * beta[g]
+            hess = hsum / W + np.diag(l2 * pen) + np.eye(d) * 1e-12
             try:
                 step = np.linalg.solve(hess, grad)
             except np.linalg.LinAlgError:
@@ -130,6 +119,77 @@ def newton_logistic(
     return beta
 
 
+def _sql_moments(spark, rows, by, d, x, label, w, beta, active, beta_schema, pairs):
+    """Gradient and Hessian sums per group as one SQL aggregate (small d)."""
+    coef = spark.createDataFrame([(*g, [float(v) for v in beta[g]]) for g in active], beta_schema)
+    # One coefficient row per active group: a bounded broadcast.
+    j = rows.join(F.broadcast(coef), on=by, how="inner")
+    q = sigmoid(_dot(x, "_beta", d))
+    r = w * (q - F.col(label))
+    h = w * q * (F.lit(1.0) - q)
+    aggs = [F.sum(w).alias("_W")]
+    aggs += [F.sum(r * F.col(x)[a]).alias(f"_g{a}") for a in range(d)]
+    aggs += [F.sum(h * F.col(x)[a] * F.col(x)[b]).alias(f"_h{a}_{b}") for a, b in pairs]
+    out = {}
+    for s in j.groupBy(*by).agg(*aggs).collect():
+        g = tuple(s[c] for c in by)
+        hess = np.zeros((d, d))
+        for a, b in pairs:
+            hess[a, b] = hess[b, a] = float(s[f"_h{a}_{b}"])
+        out[g] = (float(s["_W"]), np.array([float(s[f"_g{a}"]) for a in range(d)]), hess)
+    return out
+
+
+def _arrow_moments(rows, by, d, x, label, weight, beta, active):
+    """Gradient and Hessian sums per group from vectorized partial sums.
+
+    Each Arrow batch contributes ``X^T (w (q - y))`` and ``X^T diag(w q(1-q)) X``
+    per group, computed with NumPy; the partials are exploded by position and
+    summed with a grouped aggregate, so only d + d^2 + 1 numbers per group
+    reach the Spark driver.
+    """
+    coefs = {g: np.asarray(beta[g], dtype=float) for g in active}
+    cols = [*by, x, label] + ([weight] if weight else [])
+    schema = T.StructType(
+        [T.StructField("_g", T.ArrayType(T.StringType())), T.StructField("_v", T.ArrayType(T.DoubleType()))]
+    )
+
+    def partial(batches):
+        acc: dict[tuple, np.ndarray] = {}
+        for pdf in batches:
+            keys = list(zip(*[pdf[c] for c in by]))
+            X_all = np.vstack(pdf[x].to_numpy()) if len(pdf) else np.zeros((0, d))
+            y_all = pdf[label].to_numpy(dtype=float)
+            w_all = pdf[weight].to_numpy(dtype=float) if weight else np.ones(len(pdf))
+            groups = pd.Series(range(len(pdf))).groupby(pd.Series(keys, dtype=object)).indices if len(pdf) else {}
+            for g, idx in groups.items():
+                g = tuple(g) if isinstance(g, tuple) else (g,)
+                if g not in coefs:
+                    continue
+                X, y, w = X_all[idx], y_all[idx], w_all[idx]
+                q = 1.0 / (1.0 + np.exp(-np.clip(X @ coefs[g], -500, 500)))
+                vec = np.concatenate([[w.sum()], X.T @ (w * (q - y)), ((X * (w * q * (1 - q))[:, None]).T @ X).ravel()])
+                acc[g] = acc[g] + vec if g in acc else vec
+        if acc:
+            yield pd.DataFrame({"_g": [[str(v) for v in g] for g in acc], "_v": [v.tolist() for v in acc.values()]})
+
+    parts = rows.select(*cols).mapInPandas(partial, schema)
+    summed = (
+        parts.select("_g", F.posexplode("_v").alias("_i", "_x"))
+        .groupBy("_g", "_i")
+        .agg(F.sum("_x").alias("_s"))
+        .collect()
+    )
+    key_of = {tuple(str(v) for v in g): g for g in active}
+    vecs: dict[tuple, np.ndarray] = {}
+    for r in summed:
+        g = key_of.get(tuple(r["_g"]))
+        if g is None:
+            continue
+        vecs.setdefault(g, np.zeros(1 + d + d * d))[int(r["_i"])] = float(r["_s"])
+    return {g: (v[0], v[1 : 1 + d], v[1 + d :].reshape(d, d)) for g, v in vecs.items()}
+
+
 def _spark_type(name: str) -> T.DataType:
     return {
         "int": T.IntegerType(),

@@ -21,6 +21,7 @@ from loanlens.operators import sampling as S
 from loanlens.operators import explain as E
 from loanlens.operators import scoring
 from loanlens.plans import build as B
+from loanlens.plans import scorecard as SC
 from loanlens.session import workspace
 from loanlens.sources.registers import load_table
 
@@ -139,6 +140,20 @@ class Context:
 
         return materialize(self.spark, f"{self.root}/shap_fixed", make)
 
+    @cached_property
+    def scorecard(self) -> SC.ScorecardPaths:
+        """Outputs of the scorecard job, fitted once per work folder."""
+        paths = SC.ScorecardPaths(f"{self.root}/scorecard")
+        if not path_exists(self.spark, f"{paths.ledger}/_SUCCESS"):
+            SC.scorecard_job(self.spark, self.modeled(), paths.root)
+        return paths
+
+    def read(self, path: str) -> DataFrame:
+        return self.spark.read.parquet(path)
+
+    def scorecard_scores(self) -> DataFrame:
+        return self.read(self.scorecard.scores).select("year", "app_id", "model", "split", "label", "score")
+
     def year_pairs(self) -> DataFrame:
         return self.table("year_pairs").select("comparison", F.col("year_a").cast("int"), F.col("year_b").cast("int"))
 

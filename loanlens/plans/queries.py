@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from loanlens import spec
 from loanlens.functions.columns import parse_number
 from loanlens.operators import drift as D
+from loanlens.operators import encoding as EN
 from loanlens.operators import explain as E
 from loanlens.operators import fairness as G
 from loanlens.operators import metrics as M
@@ -23,7 +24,8 @@ from loanlens.operators import profile as PR
 from loanlens.operators import sampling as S
 from loanlens.plans import audit as AU
 from loanlens.plans import evaluation as EV
-from loanlens.plans.context import Context
+from loanlens.plans import scorecard as SC
+from loanlens.plans.context import Context, materialize
 from loanlens.sources import ledger
 from loanlens.sources import registers as R
 from loanlens.sources.tables import read_processed as _read_processed
@@ -500,3 +502,137 @@ def missingness_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
         part = PR.missingness_by_outcome(P.label_decisions(df), source)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# ---------------------------------------------------------------- scorecard
+
+
+def _train(ctx: Context) -> DataFrame:
+    return ctx.modeled().where(F.col("split") == "train")
+
+
+def monotonic_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monotone IV-maximizing bins of the numeric features per year."""
+    ctx = Context(spark, data_dir)
+    return ctx.read(ctx.scorecard.bins).select(F.col("year").cast("int"), "feature", "bin", "lo", "hi")
+
+
+def bin_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, WOE and IV per numeric bin on training rows."""
+    ctx = Context(spark, data_dir)
+    return ctx.read(ctx.scorecard.bin_table)
+
+
+def category_woe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smoothed WOE per category value on training rows."""
+    ctx = Context(spark, data_dir)
+    return ctx.read(ctx.scorecard.category_woe)
+
+
+def category_iv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Information value of each categorical feature on training rows."""
+    return EN.category_iv(_train(Context(spark, data_dir)))
+
+
+def select_by_iv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IV of every feature and whether it reaches 0.02."""
+    ctx = Context(spark, data_dir)
+    return ctx.read(ctx.scorecard.selection).select("year", "feature", "iv", "kept")
+
+
+def woe_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """WOE of each kept feature for every model row."""
+    ctx = Context(spark, data_dir)
+    params = ctx.read(ctx.scorecard.woe_parameters)
+    EN.require_features(params)
+    encoded = EN.woe_columns(ctx.model(), params)
+    return EN.woe_long(encoded, params).select(F.col("year").cast("int"), "app_id", "feature", "woe")
+
+
+def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balanced class weights and positive weight per year."""
+    return MD.class_weights(_train(Context(spark, data_dir)))
+
+
+def fit_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scorecard coefficients (intercept and kept features) per year."""
+    ctx = Context(spark, data_dir)
+    return ctx.read(ctx.scorecard.coefficients).select(F.col("year").cast("int"), "term", "coef")
+
+
+def weighted_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted training log loss of the scorecard with its L2 term."""
+    ctx = Context(spark, data_dir)
+    sc = ctx.scorecard
+    raw = ctx.read(sc.raw_scores).where(F.col("split") == "train")
+    weights = MD.class_weights(raw.withColumnRenamed("label", spec.TARGET))
+    loss = MD.weighted_log_loss(raw, weights, ctx.read(sc.coefficients))
+    return loss.select(F.col("year").cast("int"), "loss")
+
+
+def bootstrap_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scorecard slopes refitted on 100 resamples of each year's training rows."""
+    ctx = Context(spark, data_dir)
+    sc = ctx.scorecard
+    path = f"{sc.root}/bootstrap_coefficients"
+
+    def make() -> DataFrame:
+        train = ctx.read(sc.design).where(F.col("split") == "train")
+        return SC.bootstrap_coefficients(spark, train, ctx.read(sc.coefficients_all), ctx.read(sc.woe_parameters))
+
+    return materialize(spark, path, make, partition_by=()).select("year", "b", "feature", "slope", "resample_size")
+
+
+def coefficient_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread of the bootstrap slopes per year and feature."""
+    return SC.coefficient_stability(bootstrap_coefficients(spark, data_dir))
+
+
+def scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibrated scorecard score for every model row."""
+    ctx = Context(spark, data_dir)
+    return ctx.scorecard_scores().select(F.col("year").cast("int"), "app_id", "split", "label", "score")
+
+
+def iv_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Later year's top features by IV beside the earlier year's IV."""
+    ctx = Context(spark, data_dir)
+    return D.iv_shift(ctx.read(ctx.scorecard.selection), ctx.year_pairs())
+
+
+# ---------------------------------------------------------------- challenger encoders
+
+
+def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric features with nulls filled by the year's training median."""
+    ctx = Context(spark, data_dir)
+    med = EN.impute_parameters(_train(ctx))
+    filled = EN.impute_columns(ctx.model(), med)
+    return E.unpivot(filled, ["year", "app_id"], spec.BINNED_FEATURES).select(F.col("year").cast("int"), "app_id", "feature", "value")
+
+
+def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Imputed numeric features standardized with training mean and sd."""
+    ctx = Context(spark, data_dir)
+    m = ctx.modeled()
+    med = EN.impute_parameters(m.where(F.col("split") == "train"))
+    filled = EN.impute_columns(m, med)
+    params = EN.standardize_parameters(filled.where(F.col("split") == "train"))
+    z = EN.standardize_columns(filled, params, prefix="z_")
+    long = E.unpivot(z, ["year", "app_id"], [f"z_{f}" for f in spec.BINNED_FEATURES], value="z")
+    return long.select(F.col("year").cast("int"), "app_id", F.regexp_replace("feature", "^z_", "").alias("feature"), "z")
+
+
+def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero-based category codes learned on training rows, with sentinels."""
+    ctx = Context(spark, data_dir)
+    vocab = EN.category_vocabulary(_train(ctx))
+    idx = EN.index_columns(ctx.model(), vocab, prefix="idx_")
+    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"idx_{f}").alias("code")) for f in spec.CATEGORICAL_FEATURES])
+    return idx.select(F.col("year").cast("int"), "app_id", F.explode(pairs).alias("_p")).select("year", "app_id", "_p.feature", "_p.code")
+
+
+def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature roles and vocabulary sizes per year."""
+    train = _train(Context(spark, data_dir))
+    return EN.feature_summary(EN.category_vocabulary(train), train.select("year").distinct())

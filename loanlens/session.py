@@ -18,13 +18,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     folder (a local run or a test), a fresh one is made once per session and
     set as the checkpoint directory.
     """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        return conf.rstrip("/")
     jsc = spark.sparkContext._jsc
     current = jsc.sc().getCheckpointDir()
     if current.isDefined():
         return str(current.get()).rstrip("/")
+    conf = spark.conf.get("spark.checkpoint.dir", None)
+    if conf:
+        return conf.rstrip("/")
     local = tempfile.mkdtemp(prefix="loanlens-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
@@ -66,3 +66,32 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per SparkContext.
+
+    Grouped-map and Arrow UDFs call helpers of this package inside Python
+    workers. The package is zipped and added with ``addPyFile``, the same
+    way ``spark-submit --py-files`` distributes code to executors.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="loanlens-pkg-")
+    archive = os.path.join(out_dir, "loanlens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

@@ -24,9 +24,16 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str] = ("year",)) -
     )
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Write a whole (unpartitioned) result table, replacing what was there."""
-    df.write.mode("overwrite").parquet(path)
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a whole result table, replacing what was there.
+
+    Unlike ``write_partitioned`` this replaces every partition, and the
+    committed folder carries a ``_SUCCESS`` marker that readers can test.
+    """
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
 
 
 def read_processed(
