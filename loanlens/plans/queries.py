@@ -636,3 +636,10 @@ def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature roles and vocabulary sizes per year."""
     train = _train(Context(spark, data_dir))
     return EN.feature_summary(EN.category_vocabulary(train), train.select("year").distinct())
+
+
+def scorecard_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adverse impact of the WOE scorecard's test decisions, with intervals and flags."""
+    ctx = Context(spark, data_dir)
+    test = ctx.scorecard_scores().where(F.col("split") == "test")
+    return G.fairness_report(test, ctx.protected(), ctx.group_pairs()).withColumn("year", F.col("year").cast("int"))
