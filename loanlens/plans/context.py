@@ -21,6 +21,7 @@ from loanlens.operators import sampling as S
 from loanlens.operators import explain as E
 from loanlens.operators import scoring
 from loanlens.plans import build as B
+from loanlens.plans import challenger as CJ
 from loanlens.plans import scorecard as SC
 from loanlens.session import workspace
 from loanlens.sources.registers import load_table
@@ -154,6 +155,17 @@ class Context:
     def scorecard_scores(self) -> DataFrame:
         return self.read(self.scorecard.scores).select("year", "app_id", "model", "split", "label", "score")
 
+    @cached_property
+    def challenger(self) -> CJ.ChallengerPaths:
+        """Outputs of the challenger job, trained once per work folder."""
+        paths = CJ.ChallengerPaths(f"{self.root}/challenger")
+        if not path_exists(self.spark, f"{paths.ledger}/_SUCCESS"):
+            CJ.challenger_job(self.spark, self.modeled(), paths.root)
+        return paths
+
+    def challenger_scores(self) -> DataFrame:
+        return self.read(self.challenger.scores).select("year", "app_id", "model", "split", "label", "score", "uncertainty")
+
     def year_pairs(self) -> DataFrame:
         return self.table("year_pairs").select("comparison", F.col("year_a").cast("int"), F.col("year_b").cast("int"))
 

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from loanlens import spec
 from loanlens.functions.columns import parse_number
+from loanlens.operators import challenger as CH
 from loanlens.operators import drift as D
 from loanlens.operators import encoding as EN
 from loanlens.operators import explain as E
@@ -23,6 +24,9 @@ from loanlens.operators import prepare as P
 from loanlens.operators import profile as PR
 from loanlens.operators import sampling as S
 from loanlens.plans import audit as AU
+from loanlens.plans import challenger as CJ
+from loanlens.plans import roundtrip as RT
+from loanlens.plans import search as HP
 from loanlens.plans import evaluation as EV
 from loanlens.plans import scorecard as SC
 from loanlens.plans.context import Context, materialize
@@ -643,3 +647,125 @@ def scorecard_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = Context(spark, data_dir)
     test = ctx.scorecard_scores().where(F.col("split") == "test")
     return G.fairness_report(test, ctx.protected(), ctx.group_pairs()).withColumn("year", F.col("year").cast("int"))
+
+
+# ---------------------------------------------------------------- challenger
+
+
+def challenger_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ensemble score and member spread for every model row."""
+    s = Context(spark, data_dir).challenger_scores()
+    return s.select(F.col("year").cast("int"), "app_id", "split", "label", "score", "uncertainty")
+
+
+def fit_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fitted members: size, seed, settings and selected round per year."""
+    ctx = Context(spark, data_dir)
+    paths = ctx.challenger
+    members = ctx.read(paths.members).select(
+        "year", "member", "d", "hidden", "seed", "lr", "weight_decay", F.size("params").alias("n_params")
+    )
+    stops = CH.early_stopping(ctx.read(paths.history))
+    return members.join(stops, on=["year", "member"], how="left")
+
+
+def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best round, best validation AUC and stopping round of each member."""
+    ctx = Context(spark, data_dir)
+    return CH.early_stopping(ctx.read(ctx.challenger.history))
+
+
+def ensemble_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ensemble score from the long table of member probabilities."""
+    ctx = Context(spark, data_dir)
+    paths = ctx.challenger
+    params, dims, by_year = CJ.load_members(spark, paths.members)
+    design = ctx.read(paths.design)
+    member_rows = CH.member_probabilities(design, params, dims, by_year)
+    return CH.ensemble_score(member_rows).select(F.col("year").cast("int"), "app_id", "score", "uncertainty", "n_members")
+
+
+def _two_models(ctx: Context) -> DataFrame:
+    cols = ["year", "app_id", "model", "split", "label", "score"]
+    return ctx.scorecard_scores().select(*cols).unionByName(ctx.challenger_scores().select(*cols))
+
+
+def model_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Challenger minus scorecard test AUC in basis points per year, with era."""
+    test = _two_models(Context(spark, data_dir)).where(F.col("split") == "test")
+    return M.model_lift(M.auc_gini(test))
+
+
+def metric_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KS, Gini and Brier of both models per scorecard year."""
+    test = _two_models(Context(spark, data_dir)).where(F.col("split") == "test")
+    return M.metric_trajectory(test)
+
+
+def _challenger_attributions(ctx: Context) -> DataFrame:
+    """Integrated gradients of the challenger on the capped explanation sample."""
+    paths = ctx.challenger
+
+    def make() -> DataFrame:
+        params, dims, by_year = CJ.load_members(spark_of(ctx), paths.members)
+        sizes = CJ.vocabulary_sizes(spark_of(ctx), paths)
+        design = ctx.read(paths.design)
+        sample = design.join(ctx.sample().select("year", "app_id"), on=["year", "app_id"], how="left_semi")
+        base = CJ.baselines(sample, sizes)
+        slices = {y: CH.feature_slices(s) for y, s in sizes.items()}
+        return CH.integrated_gradients(sample, params, dims, by_year, base, slices)
+
+    return materialize(ctx.spark, f"{paths.root}/attributions", make, partition_by=())
+
+
+def spark_of(ctx: Context) -> SparkSession:
+    return ctx.spark
+
+
+def explanation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Challenger explanations: importance with intervals; writes replicates and local examples."""
+    ctx = Context(spark, data_dir)
+    attr = _challenger_attributions(ctx)
+    root = f"{ctx.challenger.root}/explanations"
+    write_table(E.bootstrap_importance(attr), f"{root}/replicates")
+    reps = spark.read.parquet(f"{root}/replicates")
+    write_table(E.local_examples(attr, ctx.model()), f"{root}/local_examples")
+    write_table(E.importance_summary(reps, attr, ctx.table("feature_labels")), f"{root}/importance")
+    return spark.read.parquet(f"{root}/importance")
+
+
+def drift_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-pair audit of the challenger: score PSI, importance drift, IV shift."""
+    ctx = Context(spark, data_dir)
+    explanation_job(spark, data_dir)
+    reps = spark.read.parquet(f"{ctx.challenger.root}/explanations/replicates").select(
+        "year", "feature", F.col("importance").alias("x")
+    )
+    test = ctx.challenger_scores().where(F.col("split") == "test")
+    root = f"{ctx.challenger.root}/drift"
+    summary = AU.audit_summary_job(spark, ctx.year_pairs(), test, reps, root)
+    shifts = D.iv_shift(ctx.read(ctx.scorecard.selection), ctx.year_pairs())
+    write_table(shifts, f"{root}/iv_shift")
+    top_iv = spark.read.parquet(f"{root}/iv_shift").where(F.col("rank") == 1).select(
+        "comparison", F.col("feature").alias("top_iv_feature"), "iv_a", "iv_b"
+    )
+    return summary.join(top_iv, on="comparison", how="left")
+
+
+def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded random search of challenger settings on the earliest year (20 trials)."""
+    ctx = Context(spark, data_dir)
+    paths = ctx.challenger
+    return HP.search(spark, ctx.read(paths.design), f"{paths.root}/search", trials=20)
+
+
+def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload stored encoders and models, rescore, and compare with stored scores."""
+    ctx = Context(spark, data_dir)
+    return RT.model_roundtrip(spark, ctx.modeled(), ctx.scorecard, ctx.challenger)
+
+
+def report_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixed scores written as CSV, JSON and Parquet and read back unchanged."""
+    ctx = Context(spark, data_dir)
+    return RT.report_roundtrip(spark, ctx.fixed_scores(), f"{ctx.root}/reports/roundtrip")
