@@ -75,14 +75,62 @@ def percentiles(
     value_col: str,
     probs: Sequence[float],
     out_col: str = "q",
+    slack: float = 0.002,
+    accuracy: int = 10000,
 ) -> DataFrame:
-    """Linearly interpolated percentiles (position p*(n-1)) of non-null values.
+    """Exact linearly interpolated percentiles (position p*(n-1)) of non-null values.
 
     Returns one row per group with ``out_col`` an array aligned with
-    ``probs``. Spark's ``percentile`` aggregate is exact and interpolates the
-    same way; it keeps one counter per distinct value of the group, merged
-    after a partial aggregate on each task.
+    ``probs``. Memory stays bounded however large a group is: a sketch
+    (``percentile_approx``) brackets each target rank by its values at
+    p -/+ ``slack``, one pass counts the rows below each bracket, and only the
+    rows inside a bracket (about 2 * slack of the group) are sorted to read
+    the exact order statistics. A bracket that misses its target rank, which
+    the sketch's error bound makes rare, falls back to Spark's exact
+    ``percentile`` for that group alone.
     """
-    return df.where(F.col(value_col).isNotNull()).groupBy(*group_cols).agg(
-        F.percentile(F.col(value_col), F.array(*[F.lit(float(p)) for p in probs])).alias(out_col)
+    group_cols = list(group_cols)
+    probs = [float(p) for p in probs]
+    k = len(probs)
+    rows = df.select(*group_cols, F.col(value_col).cast("double").alias("_x")).where(F.col("_x").isNotNull())
+    grid = []
+    for p in probs:
+        grid += [max(p - slack, 0.0), min(p + slack, 1.0)]
+    sketch = rows.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx("_x", F.array(*[F.lit(g) for g in grid]), accuracy).alias("_b"),
+    )
+    # One sketch row per group; callers group by years and features, so it is small.
+    tagged = rows.join(F.broadcast(sketch), on=group_cols, how="inner")
+    below = tagged.groupBy(*group_cols).agg(
+        *[F.sum(F.when(F.col("_x") < F.col("_b")[2 * i], 1).otherwise(0)).alias(f"_c{i}") for i in range(k)]
+    )
+    inside = F.array(
+        *[F.when((F.col("_x") >= F.col("_b")[2 * i]) & (F.col("_x") <= F.col("_b")[2 * i + 1]), F.lit(i)) for i in range(k)]
+    )
+    bracket = (
+        tagged.select(*group_cols, "_x", F.explode(F.filter(inside, lambda v: v.isNotNull())).alias("_i"))
+        .groupBy(*group_cols, "_i")
+        .agg(F.sort_array(F.collect_list("_x")).alias("_v"))
+    )
+    sizes = sketch.select(*group_cols, "_n").join(below, on=group_cols, how="inner")
+    p_of = F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("_i") + 1)
+    c_of = F.element_at(F.array(*[F.col(f"_c{i}") for i in range(k)]), F.col("_i") + 1)
+    pos = p_of * (F.col("_n") - 1)
+    lo = (F.floor(pos) - c_of).cast("int")
+    hi = (F.ceil(pos) - c_of).cast("int")
+    v_lo = F.try_element_at("_v", (lo + 1).cast("int"))
+    v_hi = F.try_element_at("_v", (hi + 1).cast("int"))
+    ok = (lo >= 0) & (hi < F.size("_v"))
+    value = F.when(ok, v_lo + (pos - F.floor(pos)) * (v_hi - v_lo))
+    picked = bracket.join(sizes, on=group_cols, how="inner").select(*group_cols, "_i", value.alias("_q"))
+    per_group = picked.groupBy(*group_cols).agg(F.map_from_entries(F.collect_list(F.struct("_i", "_q"))).alias("_m"))
+    exact = per_group.select(*group_cols, F.array(*[F.try_element_at("_m", F.lit(i)) for i in range(k)]).alias("_arr"))
+    missing = exact.where(F.exists("_arr", lambda v: v.isNull())).select(*group_cols)
+    # Groups whose bracket missed are re-read exactly; normally there are none.
+    fallback = rows.join(F.broadcast(missing), on=group_cols, how="left_semi").groupBy(*group_cols).agg(
+        F.percentile("_x", F.array(*[F.lit(p) for p in probs])).alias("_fb")
     )
+    out = exact.join(fallback, on=group_cols, how="left")
+    merged = F.when(F.col("_fb").isNotNull(), F.col("_fb")).otherwise(F.col("_arr"))
+    return out.select(*group_cols, merged.alias(out_col))

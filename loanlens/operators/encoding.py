@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlens import spec
+from loanlens.functions.ranking import percentiles
 from loanlens.session import ship_package
 
 UNKNOWN = "__UNKNOWN__"
@@ -43,17 +44,22 @@ def class_totals(train: DataFrame, by: Sequence[str] = ("year",), label: str = s
 def prebin_cuts(train: DataFrame, features: Sequence[str] = spec.BINNED_FEATURES, steps: int = 20) -> DataFrame:
     """Candidate cut points: distinct interpolated 5%..95% percentiles per feature.
 
-    One wide aggregate per year computes every feature's percentiles, then
-    the result is unpivoted to (year, feature, cuts).
+    Values are unpivoted to (year, feature, value) and the exact percentiles
+    come from the bounded-memory bracket method of ``percentiles``.
     """
-    probs = F.array(*[F.lit(k / steps) for k in range(1, steps)])
-    aggs = [F.percentile(F.col(f).cast("double"), probs).alias(f"_q{i}") for i, f in enumerate(features)]
-    wide = train.groupBy("year").agg(*aggs)
-    pairs = F.array(
-        *[F.struct(F.lit(f).alias("feature"), F.array_distinct(F.array_sort(F.col(f"_q{i}"))).alias("cuts")) for i, f in enumerate(features)]
-    )
-    long = wide.select("year", F.explode(pairs).alias("_p")).select("year", "_p.feature", "_p.cuts")
-    return long.withColumn("cuts", F.coalesce(F.col("cuts"), F.array().cast("array<double>")))
+    long = _unpivot_numbers(train, features)
+    q = percentiles(long, ["year", "feature"], "value", [k / steps for k in range(1, steps)], out_col="_q")
+    cuts = q.select("year", "feature", F.array_distinct(F.array_sort("_q")).alias("cuts"))
+    spine = train.select("year").distinct().withColumn("feature", F.explode(F.array(*[F.lit(f) for f in features])))
+    out = spine.join(cuts, on=["year", "feature"], how="left")
+    return out.withColumn("cuts", F.coalesce(F.col("cuts"), F.array().cast("array<double>")))
+
+
+def _unpivot_numbers(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """(year, feature, value) rows of the non-null numeric values."""
+    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features])
+    long = df.select("year", F.explode(pairs).alias("_p")).select("year", "_p.feature", "_p.value")
+    return long.where(F.col("value").isNotNull())
 
 
 def _bin_index(edges: Column, x: Column) -> Column:
@@ -406,10 +412,10 @@ def woe_long(encoded: DataFrame, params: DataFrame, features: Sequence[str] = sp
 
 def impute_parameters(train: DataFrame, features: Sequence[str] = spec.BINNED_FEATURES) -> DataFrame:
     """Per (year, feature): interpolated training median, 0 if all missing."""
-    aggs = [F.percentile(F.col(f).cast("double"), F.lit(0.5)).alias(f"_m{i}") for i, f in enumerate(features)]
-    wide = train.groupBy("year").agg(*aggs)
-    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.coalesce(F.col(f"_m{i}"), F.lit(0.0)).alias("median")) for i, f in enumerate(features)])
-    return wide.select("year", F.explode(pairs).alias("_p")).select(F.col("year").cast("int"), "_p.feature", "_p.median")
+    med = percentiles(_unpivot_numbers(train, features), ["year", "feature"], "value", [0.5], out_col="_q")
+    spine = train.select("year").distinct().withColumn("feature", F.explode(F.array(*[F.lit(f) for f in features])))
+    out = spine.join(med, on=["year", "feature"], how="left")
+    return out.select(F.col("year").cast("int"), "feature", F.coalesce(F.col("_q")[0], F.lit(0.0)).alias("median"))
 
 
 def impute_columns(rows: DataFrame, medians: DataFrame, features: Sequence[str] = spec.BINNED_FEATURES) -> DataFrame:

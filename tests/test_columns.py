@@ -32,3 +32,22 @@ def test_grid_bucket_is_exact_at_edges(spark):
     got = [r["b"] for r in df.select(_grid_bucket(F.col("x"), 100).alias("b")).collect()]
     assert got[:101] == list(range(101))
     assert got[101:] == [29, 57, 99]
+
+
+def test_bracketed_percentiles_match_numpy(spark):
+    import numpy as np
+
+    from loanlens.functions.ranking import percentiles
+
+    rnd = np.random.default_rng(0)
+    rows = []
+    for g, n in enumerate((5, 1000, 20000)):
+        rows += [(g, float(v)) for v in np.round(rnd.lognormal(size=n), 2 if g == 2 else 6)]
+    rows += [(3, 7.0), (4, None)]
+    df = spark.createDataFrame(rows, "g int, x double")
+    probs = [0.0, 0.01, 0.05, 0.5, 0.95, 0.99, 1.0]
+    got = {r["g"]: r["q"] for r in percentiles(df, ["g"], "x", probs).collect()}
+    assert sorted(got) == [0, 1, 2, 3]
+    for g in got:
+        vals = np.array([x for gg, x in rows if gg == g and x is not None])
+        assert np.allclose(got[g], np.percentile(vals, [p * 100 for p in probs]), atol=1e-12)
