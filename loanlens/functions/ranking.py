@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_BUCKETS = 256
 
@@ -69,6 +70,31 @@ def rank_by_uniform(
     return ranked.drop("_bucket", "_offset")
 
 
+def _interpolated(ranked: DataFrame, group_cols: list[str], k: int) -> DataFrame:
+    """Per group, the array of k interpolated order statistics.
+
+    ``ranked`` holds candidate rows with the target index ``_i``, its
+    position ``_pos`` = p*(n-1), the ranks ``_lo`` and ``_hi`` to read (floor
+    and ceiling of the position, shifted to the rows at hand) and each row's
+    0-based rank ``_r``. Only the two rows per target survive the filter, so
+    the grouped result is k values per group. A target whose rank is not
+    among the rows gives null.
+    """
+    r = F.col("_r")
+    picked = (
+        ranked.where((r == F.col("_lo")) | (r == F.col("_hi")))
+        .groupBy(*group_cols, "_i")
+        .agg(
+            F.first("_pos").alias("_pos"),
+            F.max(F.when(r == F.col("_lo"), F.col("_x"))).alias("_vlo"),
+            F.max(F.when(r == F.col("_hi"), F.col("_x"))).alias("_vhi"),
+        )
+    )
+    q = F.col("_vlo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_vhi") - F.col("_vlo"))
+    per_group = picked.groupBy(*group_cols).agg(F.map_from_entries(F.collect_list(F.struct("_i", q.alias("_q")))).alias("_m"))
+    return per_group.select(*group_cols, F.array(*[F.try_element_at("_m", F.lit(i)) for i in range(k)]).alias("_arr"))
+
+
 def percentiles(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -84,10 +110,11 @@ def percentiles(
     ``probs``. Memory stays bounded however large a group is: a sketch
     (``percentile_approx``) brackets each target rank by its values at
     p -/+ ``slack``, one pass counts the rows below each bracket, and only the
-    rows inside a bracket (about 2 * slack of the group) are sorted to read
-    the exact order statistics. A bracket that misses its target rank, which
-    the sketch's error bound makes rare, falls back to Spark's exact
-    ``percentile`` for that group alone.
+    rows inside a bracket (about 2 * slack of the group) are ranked, by a
+    window whose sort spills to disk, to read the exact order statistics. A
+    bracket that misses its target rank, which the sketch's error bound makes
+    rare, sends that group alone to a full ranked pass. The bracketed pass
+    runs when this is called; the returned table is small and in memory.
     """
     group_cols = list(group_cols)
     probs = [float(p) for p in probs]
@@ -108,29 +135,58 @@ def percentiles(
     inside = F.array(
         *[F.when((F.col("_x") >= F.col("_b")[2 * i]) & (F.col("_x") <= F.col("_b")[2 * i + 1]), F.lit(i)) for i in range(k)]
     )
-    bracket = (
-        tagged.select(*group_cols, "_x", F.explode(F.filter(inside, lambda v: v.isNotNull())).alias("_i"))
-        .groupBy(*group_cols, "_i")
-        .agg(F.sort_array(F.collect_list("_x")).alias("_v"))
-    )
+    bracket = tagged.select(*group_cols, "_x", F.explode(F.filter(inside, lambda v: v.isNotNull())).alias("_i"))
     sizes = sketch.select(*group_cols, "_n").join(below, on=group_cols, how="inner")
-    p_of = F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("_i") + 1)
+    pos = F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("_i") + 1) * (F.col("_n") - 1)
     c_of = F.element_at(F.array(*[F.col(f"_c{i}") for i in range(k)]), F.col("_i") + 1)
-    pos = p_of * (F.col("_n") - 1)
-    lo = (F.floor(pos) - c_of).cast("int")
-    hi = (F.ceil(pos) - c_of).cast("int")
-    v_lo = F.try_element_at("_v", (lo + 1).cast("int"))
-    v_hi = F.try_element_at("_v", (hi + 1).cast("int"))
-    ok = (lo >= 0) & (hi < F.size("_v"))
-    value = F.when(ok, v_lo + (pos - F.floor(pos)) * (v_hi - v_lo))
-    picked = bracket.join(sizes, on=group_cols, how="inner").select(*group_cols, "_i", value.alias("_q"))
-    per_group = picked.groupBy(*group_cols).agg(F.map_from_entries(F.collect_list(F.struct("_i", "_q"))).alias("_m"))
-    exact = per_group.select(*group_cols, F.array(*[F.try_element_at("_m", F.lit(i)) for i in range(k)]).alias("_arr"))
-    missing = exact.where(F.exists("_arr", lambda v: v.isNull())).select(*group_cols)
-    # Groups whose bracket missed are re-read exactly; normally there are none.
-    fallback = rows.join(F.broadcast(missing), on=group_cols, how="left_semi").groupBy(*group_cols).agg(
-        F.percentile("_x", F.array(*[F.lit(p) for p in probs])).alias("_fb")
+    # Rows of a bracket are numbered in value order by a window per (group,
+    # bracket); its rank in the whole group is the count below plus that.
+    within = Window.partitionBy(*group_cols, "_i").orderBy("_x")
+    # One size row per group: a bounded broadcast.
+    ranked = bracket.join(F.broadcast(sizes), on=group_cols, how="inner").select(
+        *group_cols,
+        "_i",
+        "_x",
+        pos.alias("_pos"),
+        (F.floor(pos) - c_of).cast("bigint").alias("_lo"),
+        (F.ceil(pos) - c_of).cast("bigint").alias("_hi"),
+        (F.row_number().over(within) - 1).cast("bigint").alias("_r"),
+    )
+    exact = sketch.select(*group_cols).join(_interpolated(ranked, group_cols, k), on=group_cols, how="left")
+    # The result has one row of k values per group (years, years x features),
+    # so it is read once on the Spark driver: groups whose bracket missed are
+    # found there, and only they take a second pass.
+    spark = df.sparkSession
+    key_fields = [exact.schema[c] for c in group_cols]
+    schema = T.StructType([*key_fields, T.StructField(out_col, T.ArrayType(T.DoubleType()))])
+    done, missed = [], []
+    for r in exact.collect():
+        arr = r["_arr"]
+        if arr is not None and all(v is not None for v in arr):
+            done.append((*[r[c] for c in group_cols], [float(v) for v in arr]))
+        else:
+            missed.append(tuple(r[c] for c in group_cols))
+    result = spark.createDataFrame(done, schema)
+    if not missed:
+        return result
+    # Groups whose bracket missed are ranked whole. The sort spills, so even
+    # then memory stays bounded.
+    missing = spark.createDataFrame(missed, T.StructType(key_fields))
+    redo = rows.join(F.broadcast(missing.join(sketch.select(*group_cols, "_n"), on=group_cols)), on=group_cols, how="inner")
+    whole = Window.partitionBy(*group_cols).orderBy("_x")
+    targets = F.array(*[F.struct(F.lit(i).alias("i"), (F.lit(p) * (F.col("_n") - 1)).alias("pos")) for i, p in enumerate(probs)])
+    full = (
+        redo.withColumn("_r", (F.row_number().over(whole) - 1).cast("bigint"))
+        .select(*group_cols, "_x", "_r", F.explode(targets).alias("_t"))
+        .select(
+            *group_cols,
+            "_x",
+            "_r",
+            F.col("_t.i").alias("_i"),
+            F.col("_t.pos").alias("_pos"),
+            F.floor("_t.pos").cast("bigint").alias("_lo"),
+            F.ceil("_t.pos").cast("bigint").alias("_hi"),
+        )
     )
-    out = exact.join(fallback, on=group_cols, how="left")
-    merged = F.when(F.col("_fb").isNotNull(), F.col("_fb")).otherwise(F.col("_arr"))
-    return out.select(*group_cols, merged.alias(out_col))
+    redone = _interpolated(full, group_cols, k).withColumnRenamed("_arr", out_col)
+    return result.unionByName(redone)

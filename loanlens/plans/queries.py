@@ -137,8 +137,14 @@ def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def winsorized_loan_to_income(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loan-to-income clipped to each year's 1st and 99th percentiles."""
-    out = P.winsorized_loan_to_income(_complete(Context(spark, data_dir)))
+    """Loan-to-income clipped to each year's 1st and 99th percentiles.
+
+    The complete rows are written once before the percentile passes read
+    them, so the raw scan and code lookups run once, not once per pass.
+    """
+    ctx = Context(spark, data_dir)
+    complete = materialize(spark, f"{ctx.root}/complete_cases", lambda: _complete(ctx))
+    out = P.winsorized_loan_to_income(complete)
     return out.select("year", "app_id", "loan_to_income", "lo", "hi")
 
 

@@ -51,3 +51,20 @@ def test_bracketed_percentiles_match_numpy(spark):
     for g in got:
         vals = np.array([x for gg, x in rows if gg == g and x is not None])
         assert np.allclose(got[g], np.percentile(vals, [p * 100 for p in probs]), atol=1e-12)
+
+
+def test_percentiles_fall_back_when_brackets_miss(spark):
+    import numpy as np
+
+    from loanlens.functions.ranking import percentiles
+
+    rnd = np.random.default_rng(1)
+    rows = [(g, float(v)) for g in (0, 1) for v in rnd.normal(size=3000)] + [(1, 0.5)] * 40
+    df = spark.createDataFrame(rows, "g int, x double")
+    probs = [0.01, 0.25, 0.5, 0.99]
+    # Zero slack and a one-entry sketch make the brackets miss, so every
+    # group takes the full ranked pass.
+    got = {r["g"]: r["q"] for r in percentiles(df, ["g"], "x", probs, slack=0.0, accuracy=1).collect()}
+    for g in (0, 1):
+        vals = np.array([x for gg, x in rows if gg == g])
+        assert np.allclose(got[g], np.percentile(vals, [p * 100 for p in probs]), atol=1e-12)
