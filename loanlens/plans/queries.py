@@ -18,6 +18,7 @@ from loanlens.operators import drift as D
 from loanlens.operators import encoding as EN
 from loanlens.operators import explain as E
 from loanlens.operators import fairness as G
+from loanlens.operators import lenders as LD
 from loanlens.operators import metrics as M
 from loanlens.operators import models as MD
 from loanlens.operators import prepare as P
@@ -67,6 +68,13 @@ def latest_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     return FL.latest_filings(records)
 
 
+def lender_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lender's share of a year's applications and approvals, with the year's HHI."""
+    ctx = Context(spark, data_dir)
+    filings = LD.latest_filing_lenders(ctx.legacy, ctx.modern)
+    return LD.lender_concentration(filings, ctx.table("lenders"))
+
+
 # ---------------------------------------------------------------- preparation
 
 

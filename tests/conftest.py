@@ -39,7 +39,7 @@ def spark():
 @pytest.fixture(scope="session")
 def duck():
     con = duckdb.connect()
-    for name in ("lar_legacy", "lar_modern", "codebook", "group_pairs", "stage_runs", "year_pairs", "feature_labels"):
+    for name in ("lar_legacy", "lar_modern", "codebook", "group_pairs", "stage_runs", "year_pairs", "feature_labels", "lenders"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{SMALL}/{name}.parquet')")
     return con
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import SMALL
 from loanlens.plans import queries as Q
+from loanlens.operators import lenders as LD
 from loanlens.plans import sql_text as SQL
 
 CASES = [
@@ -24,6 +25,7 @@ CASES = [
     ("dti_band_midpoints", SQL.DTI_SQL, None),
     ("latest_runs", SQL.LATEST_RUNS_SQL, None),
     ("pending_stage_years", SQL.PENDING_SQL, ["stage", "year"]),
+    ("lender_concentration", LD.LENDER_CONCENTRATION_SQL, ["year", "source", "lender_key"]),
 ]
 
 
