@@ -710,6 +710,17 @@ def model_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.model_lift(M.auc_gini(test))
 
 
+def challenger_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adverse impact of the scorecard's and the challenger's test decisions side by side.
+
+    Both models' ratios per year and protected comparison, the change, and
+    whether the challenger narrows the gap to parity.
+    """
+    ctx = Context(spark, data_dir)
+    test = _two_models(ctx).where(F.col("split") == "test")
+    return G.compare_models(G.adverse_impact(test, ctx.protected(), ctx.group_pairs()))
+
+
 def metric_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
     """KS, Gini and Brier of both models per scorecard year."""
     test = _two_models(Context(spark, data_dir)).where(F.col("split") == "test")
