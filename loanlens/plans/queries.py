@@ -397,6 +397,16 @@ def psi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.psi_summary(D.psi_bins(ctx.test_scores(), pairs), pairs)
 
 
+def score_shift_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score PSI per year pair within each compared protected group, beside the population's."""
+    ctx = Context(spark, data_dir)
+    gp = ctx.group_pairs()
+    groups = gp.select("attribute", F.col("majority_group").alias("group")).unionByName(
+        gp.select("attribute", F.col("minority_group").alias("group"))
+    )
+    return D.group_score_shift(ctx.test_scores(), ctx.protected(), ctx.year_pairs(), groups, spec.ATTRIBUTE_COLUMNS)
+
+
 def _abs_attr(ctx: Context) -> DataFrame:
     return ctx.fixed_attributions().select("year", "feature", F.abs("attribution").alias("x"))
 
