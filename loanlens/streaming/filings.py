@@ -72,19 +72,44 @@ def latest_filings(records: DataFrame) -> DataFrame:
     )
 
 
-def merge_batch_into(spark: SparkSession, state_path: str, batch: DataFrame, scratch_path: str) -> DataFrame:
-    """Merge ``batch`` (records) into the state table at ``state_path``.
-
-    The merged state is written to ``scratch_path`` first and then copied
-    over the state, so a failure never leaves a half-written state.
+def committed_versions(spark: SparkSession, state_root: str) -> list[int]:
+    """Batch ids of the state versions under ``state_root`` that finished writing."""
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(state_root)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    out = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("batch="):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def read_state(spark: SparkSession, state_root: str, before: int | None = None) -> DataFrame | None:
+    """The latest committed state (below batch ``before`` when given), or None."""
+    versions = [v for v in committed_versions(spark, state_root) if before is None or v < before]
+    if not versions:
+        return None
+    return spark.read.parquet(f"{state_root}/batch={versions[-1]}")
+
+
+def merge_batch_into(spark: SparkSession, state_root: str, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Merge ``batch`` (records) into the state and commit it as version ``batch_id``.
+
+    Each batch writes a new version folder from the latest version committed
+    before it; nothing committed is overwritten. A batch that fails part way
+    leaves its folder without a ``_SUCCESS`` marker, and its retry (the
+    stream replays the same batch id) rewrites that folder from the same
+    base, so the merge is idempotent. Older versions are kept; removing them
+    is left to the table's owner.
     """
-    from loanlens.plans.context import path_exists
-
-    existing = spark.read.parquet(state_path) if path_exists(spark, f"{state_path}/_SUCCESS") else None
-    merged = merge_records(existing, batch)
-    merged.write.mode("overwrite").parquet(scratch_path)
-    spark.read.parquet(scratch_path).write.mode("overwrite").parquet(state_path)
-    return spark.read.parquet(state_path)
+    merged = merge_records(read_state(spark, state_root, before=batch_id), batch)
+    path = f"{state_root}/batch={batch_id}"
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def stream_register(
@@ -92,21 +117,21 @@ def stream_register(
     landing_path: str,
     schema,
     source: str,
-    state_path: str,
+    state_root: str,
     checkpoint_path: str,
-    scratch_path: str,
 ):
     """Structured Streaming: merge each newly landed register file into the state.
 
     Files dropped into ``landing_path`` (Parquet with ``schema``) are read as
-    a stream; each micro-batch is reduced to records and upserted with
-    ``merge_batch_into``. The stream's checkpoint makes the merge resume after
-    a failure without reprocessing finished files. Returns the started query.
+    a stream; each micro-batch is reduced to records and committed as a new
+    state version with ``merge_batch_into``. The stream's checkpoint makes
+    the merge resume after a failure without reprocessing finished files.
+    Returns the started query.
     """
     stream = spark.readStream.schema(schema).parquet(landing_path)
 
     def _merge(batch_df: DataFrame, batch_id: int) -> None:
-        merge_batch_into(spark, state_path, filing_records(batch_df, source), f"{scratch_path}/{batch_id}")
+        merge_batch_into(spark, state_root, filing_records(batch_df, source), batch_id)
 
     return (
         stream.writeStream.foreachBatch(_merge)
