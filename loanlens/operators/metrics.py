@@ -133,14 +133,11 @@ def pr_curve(scores: DataFrame, by: Sequence[str] = BY) -> DataFrame:
         F.try_divide(F.col("pos").cast("double"), F.col("P")).alias("_dr"),
         "P",
     )
-    ap = Window.partitionBy(*by)
-    return points.select(
-        *by,
-        "threshold",
-        "precision",
-        "recall",
-        F.when(F.col("P") > 0, F.sum(F.col("_dr") * F.col("precision")).over(ap)).alias("ap"),
-    )
+    # A grouped sum, not a window over the group: the curve has a point per
+    # distinct score, and the aggregate combines them before the shuffle.
+    ap = points.groupBy(*by).agg(F.when(F.max("P") > 0, F.sum(F.col("_dr") * F.col("precision"))).alias("ap"))
+    # One row per group: a bounded broadcast.
+    return points.join(F.broadcast(ap), on=by, how="inner").select(*by, "threshold", "precision", "recall", "ap")
 
 
 def average_precision(scores: DataFrame, by: Sequence[str] = BY) -> DataFrame:
