@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_BUCKETS = 256
+# Target rows per bucket: a group larger than DEFAULT_BUCKETS times this
+# gets more buckets, so no task sorts more than about this many rows.
+ROWS_PER_BUCKET = 1_000_000
 
 
 def rank_by_uniform(
@@ -29,19 +32,27 @@ def rank_by_uniform(
     max_rank: int | Column | None = None,
     rank_col: str = "rank",
     size_col: str = "group_n",
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Number rows 1..n within each group in ``(u_col, tie_col)`` order.
 
     ``u_col`` must lie in [0, 1) (a hashed uniform), so equal-width buckets
     hold about the same number of rows. Adds ``rank_col`` and the group size
     ``size_col``. With ``max_rank`` only rows that can rank at or below it are
-    kept, and buckets wholly beyond it are dropped before the sort. The caller
-    keeps the number of groups small (years, years x classes): the offset
-    table has ``groups x n_buckets`` rows.
+    kept, and buckets wholly beyond it are dropped before the sort. Each
+    group gets at least ``n_buckets`` buckets, more when it holds over
+    ``n_buckets * rows_per_bucket`` rows, so a group holding most of the data
+    still sorts about ``rows_per_bucket`` rows per task. The caller keeps the
+    number of groups small (years, years x classes): the offset table has
+    about ``groups x n_buckets + rows / rows_per_bucket`` rows.
     """
     group_cols = list(group_cols)
-    bucket = F.least(F.floor(F.col(u_col) * n_buckets), F.lit(n_buckets - 1)).cast("int")
-    tagged = df.withColumn("_bucket", bucket)
+    nb = F.greatest(F.lit(int(n_buckets)), F.ceil(F.col("_gn") / F.lit(float(rows_per_bucket)))).cast("int")
+    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_gn")).select(*group_cols, nb.alias("_nb"))
+    # One row per group: a bounded broadcast.
+    tagged = df.join(F.broadcast(sizes), on=group_cols, how="inner")
+    bucket = F.least(F.floor(F.col(u_col) * F.col("_nb")), F.col("_nb") - 1).cast("int")
+    tagged = tagged.withColumn("_bucket", bucket).drop("_nb")
     aggs = [F.count(F.lit(1)).alias("_bucket_n")]
     if max_rank is not None:
         # A column limit must be constant within a group (a per-stratum quota).

@@ -68,3 +68,23 @@ def test_percentiles_fall_back_when_brackets_miss(spark):
     for g in (0, 1):
         vals = np.array([x for gg, x in rows if gg == g])
         assert np.allclose(got[g], np.percentile(vals, [p * 100 for p in probs]), atol=1e-12)
+
+
+def test_rank_by_uniform_with_many_buckets_matches_a_sort(spark):
+    import numpy as np
+
+    from loanlens.functions.ranking import rank_by_uniform
+
+    rnd = np.random.default_rng(5)
+    rows = [(g, int(k), float(rnd.random())) for g, n in ((0, 500), (1, 40), (2, 1)) for k in range(n)]
+    rows += [(0, 1000 + k, 0.5) for k in range(6)]  # tied uniforms, broken by key
+    df = spark.createDataFrame(rows, "g int, k bigint, u double")
+    for kwargs in ({"n_buckets": 2, "rows_per_bucket": 7}, {"n_buckets": 2, "rows_per_bucket": 7, "max_rank": 30}):
+        got = {(r["g"], r["k"]): (r["rank"], r["group_n"]) for r in rank_by_uniform(df, ["g"], "u", "k", **kwargs).collect()}
+        want = {}
+        for g in (0, 1, 2):
+            members = sorted((u, k) for gg, k, u in rows if gg == g)
+            for i, (u, k) in enumerate(members, start=1):
+                if i <= kwargs.get("max_rank", len(members)):
+                    want[(g, k)] = (i, len(members))
+        assert got == want
