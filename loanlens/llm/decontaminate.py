@@ -17,6 +17,7 @@ from loanlens.llm.text import WORD_BREAKS, ascii_lower
 
 #: Characters between words before lower-casing, for a character class.
 RAW_BREAKS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+BREAKS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
 #: Words in a window.
 WINDOW = 10
 #: Most benchmark windows that are sent to every task (some 200 bytes each).
@@ -25,7 +26,13 @@ MOST_SENT = 1_000_000
 
 def words_column(text: Column) -> Column:
     """Lower-cased words of a text; none for a null or empty text."""
-    return F.array_remove(F.split(ascii_lower(F.coalesce(text, F.lit(""))), WORD_BREAKS, -1), "")
+    inner = F.btrim(F.coalesce(text, F.lit("")), F.lit(BREAKS))
+    return F.when(F.char_length(inner) > 0, F.split(ascii_lower(inner), WORD_BREAKS, -1)).otherwise(F.array().cast("array<string>"))
+
+
+def word_count(text: Column) -> Column:
+    inner = F.btrim(F.coalesce(text, F.lit("")), F.lit(BREAKS))
+    return F.when(F.char_length(inner) > 0, F.size(F.split(inner, f"[{RAW_BREAKS}]+", -1))).otherwise(0).cast("long")
 
 
 def benchmark_windows(benchmark: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
@@ -41,7 +48,13 @@ def benchmark_windows(benchmark: DataFrame, id_col: str, text_col: str, size: in
 
 
 def find_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id: str = "item_id", item_text: str = "text", size: int = WINDOW) -> DataFrame:
-    """Every place where a benchmark window occurs: ``doc_id``, word position, width and items."""
+    """Every place where a benchmark window occurs: ``doc_id``, word position, width and items.
+
+    Two details keep the scan cheap. Texts too short for a window give one row
+    without a position, since filtering them would split every text twice. And
+    words are compared by two inequalities: an equality would become part of the
+    join key, to be built for every window and not for hits alone.
+    """
     windows = benchmark_windows(benchmark, item_id, item_text, size)
     facts = windows.groupBy("width").count().collect()
     words = docs.select(F.col(id_col).alias("doc_id"), words_column(F.col(text_col)).alias("words")).where(F.col("doc_id").isNotNull())
@@ -49,13 +62,16 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", tex
     parts = []
     for width in sorted(r["width"] for r in facts):
         own = windows.where(F.col("width") == width).select(F.xxhash64(*[F.get("window", F.lit(i)) for i in range(width)]).alias("key"), "window", "items")
-        places = words.where(F.size("words") >= width).select("doc_id", "words", F.explode(F.sequence(F.lit(0), F.size("words") - width)).alias("at"))
+        starts = F.when(F.size("words") >= width, F.sequence(F.lit(0), F.size("words") - width))
+        places = words.select("doc_id", "words", F.explode_outer(starts).alias("at"))
         keyed = places.withColumn("key", F.xxhash64(*[F.get("words", F.col("at") + i) for i in range(width)]))
+        keyed = keyed.where(F.col("at").isNotNull())
         if not small:
             keyed = keyed.withColumn("words", F.slice("words", F.col("at") + 1, width)).withColumn("start", F.lit(1))
         else:
             keyed, own = keyed.withColumn("start", F.col("at") + 1), F.broadcast(own)
-        hits = keyed.join(own, "key").where(F.slice("words", F.col("start"), width) == F.col("window"))
+        found = F.slice("words", F.col("start"), width)
+        hits = keyed.join(own, "key").where((found <= F.col("window")) & (found >= F.col("window")))
         parts.append(hits.select("doc_id", "at", F.lit(width).alias("width"), "items"))
     if not parts:
         return docs.sparkSession.createDataFrame([], "doc_id long, at int, width int, items array<string>")
@@ -67,9 +83,9 @@ def hit_words(hits: DataFrame) -> DataFrame:
 
     Both are bounded by the document's own length and the benchmark's size.
     """
-    places = hits.select("doc_id", F.explode(F.sequence(F.col("at"), F.col("at") + F.col("width") - 1)).alias("word")).groupBy("doc_id").agg(F.array_sort(F.collect_set("word")).alias("hit"))
-    items = hits.select("doc_id", F.explode("items").alias("item")).groupBy("doc_id").agg(F.array_sort(F.collect_set("item")).alias("found"))
-    return places.join(items, "doc_id")
+    own = hits.groupBy("doc_id").agg(F.collect_set(F.struct("at", "width")).alias("places"), F.collect_set("items").alias("items"))
+    words = F.flatten(F.transform("places", lambda p: F.sequence(p["at"], p["at"] + p["width"] - 1)))
+    return own.select("doc_id", F.array_sort(F.array_distinct(words)).alias("hit"), F.array_sort(F.array_distinct(F.flatten("items"))).alias("found"))
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -80,7 +96,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, **options) -> Da
     """
     id_col, text_col = options.get("id_col", "doc_id"), options.get("text_col", "text")
     found = hit_words(find_hits(docs, benchmark, **options))
-    sizes = docs.select(F.col(id_col).alias("doc_id"), F.size(words_column(F.col(text_col))).cast("long").alias("n_words"))
+    sizes = docs.select(F.col(id_col).alias("doc_id"), word_count(F.col(text_col)).alias("n_words"))
     items = F.coalesce("found", F.array().cast("array<string>"))
     return sizes.join(found, "doc_id", "left").select(
         "doc_id",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm import decontaminate, license_notices, line_dedup, secret_parts, toxicity
+from loanlens.llm import decontaminate, license_notices, line_dedup, parity_join, secret_parts, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,3 +38,8 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages found in every document."""
     return decontaminate.contamination_report(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return parity_join.near_duplicates(table(spark, data_dir, "documents"), size=3, percent=90)
