@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm import decontaminate, license_notices, line_dedup, parity_join, secret_parts, toxicity
+from loanlens.llm import decontaminate, license_notices, line_dedup, parity_join, permutation_index, secret_parts, sentence_pieces, token_rollup, toxicity
+from loanlens.llm.text import work_folder
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,3 +46,22 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return parity_join.near_duplicates(table(spark, data_dir, "documents"), size=3, percent=90)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five nearest other vectors of every fiftieth embedding."""
+    return permutation_index.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer, from a new rollup."""
+    folder = os.environ["TOKENIZER_DIR"]
+    versions = {name: f"{folder}/{name}.tiktoken" for name in ("byte_bpe_50k", "byte_bpe_multi_50k")}
+    rollup = token_rollup.TokenRollup(spark, work_folder(spark, "token-rollup"), versions)
+    rollup.commit("documents", table(spark, data_dir, "documents").withColumn("deleted", F.lit(False)))
+    return rollup.totals()
+
+
+def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece token ids of every document, checked by decoding them."""
+    return sentence_pieces.encode_texts(table(spark, data_dir, "documents"), f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
