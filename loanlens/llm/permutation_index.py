@@ -35,13 +35,24 @@ def usable(vector: Column) -> Column:
     return vector.isNotNull() & F.coalesce(finite, F.lit(False)) & F.coalesce(F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def spread(unit: np.ndarray, most: int) -> np.ndarray:
+    """Up to ``most`` of the vectors, none close to another: near copies see nothing new."""
+    close = unit @ unit.T > 0.8
+    free, chosen = np.ones(len(unit), bool), []
+    while free.any() and len(chosen) < most:
+        chosen.append(int(free.argmax()))
+        free &= ~close[chosen[-1]]
+        free[chosen[-1]] = False
+    return unit[chosen]
+
+
 class Segment:
     """Inverted files of one set of vectors, which are in the order of their ids."""
 
     def __init__(self, vectors: np.ndarray, pivots: int, prefix: int):
         self.vectors, self.norms = vectors, np.sqrt((vectors * vectors).sum(axis=1))
         unit = vectors / self.norms[:, None]
-        self.pivots = unit[np.linspace(0, len(unit) - 1, min(pivots, len(unit))).astype(int)]
+        self.pivots = spread(unit[np.linspace(0, len(unit) - 1, min(8 * pivots, len(unit))).astype(int)], pivots)
         self.prefix = min(prefix, len(self.pivots))
         orders = self.order(unit)
         flat, rows = orders.ravel(), np.repeat(np.arange(len(unit)), self.prefix)
