@@ -33,6 +33,8 @@ from loanlens.llm.text import map_texts, stored, work_folder
 BAND = 1.5
 #: N-grams of a family of look-alikes that one side of a comparison holds.
 CHUNK = 1_000_000
+#: Most document ids that are sent to every task.
+MOST_SENT = 1_000_000
 #: Word hashes that a task remembers.
 REMEMBERED = 1_000_000
 
@@ -147,18 +149,26 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
     return map_texts(docs, SETS, start)
 
 
-def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough; only their texts are read again."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(shingle_sets(docs.join(ids, "doc_id", "left_semi"), size), f"{folder}/sets")
+def candidate_sets(docs: DataFrame, ids: DataFrame, size: int, folder: str) -> DataFrame:
+    """Sets of the documents that share a bucket, read from their texts once more.
+
+    Their ids go to the texts as long as they are few; past that, both are shuffled.
+    """
+    if ids.count() <= MOST_SENT:
+        ids = F.broadcast(ids)
+    return stored(shingle_sets(docs.join(ids, "doc_id", "left_semi"), size), f"{folder}/sets")
+
+
+def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
     found = pairs.join(left, "a").join(right, "b").where(100 * both >= percent * (F.size("x") + F.size("y") - both))
-    return stored(found.select("a", "b"), f"{folder}/links")
+    return found.select("a", "b")
 
 
-def links_across(members: DataFrame, docs: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
+def links_across(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between different components of a family of look-alikes.
 
     ``members`` has ``node``, ``family`` and ``component``. Two components whose
@@ -166,8 +176,7 @@ def links_across(members: DataFrame, docs: DataFrame, size: int, percent: int, f
     all, so a family is dealt into chunks of bounded size and each pair of
     chunks is one group. A member gives at most one link to each component.
     """
-    sets = stored(shingle_sets(docs.join(members.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"), size).withColumnRenamed("doc_id", "node"), f"{folder}/sets")
-    rows = members.join(sets, "node")
+    rows = members.join(sets.withColumnRenamed("doc_id", "node"), "node")
     chunks = rows.groupBy("family").agg(F.ceil(F.sum(F.size("shingles")) / CHUNK).cast("int").alias("chunks"))
     dealt = rows.join(chunks, "family").withColumn("chunk", F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
@@ -203,8 +212,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Documents link when ``100 * |A and B| >= percent * |A or B|``;
     ``component_id`` is the smallest id that links lead to. Texts without words
-    are alone. Rows without an id are left out, and of rows that repeat an id
-    the one with the greatest text counts.
+    are alone. Rows without an id are left out, and rows that repeat an
+    id should repeat its text.
     """
     spark = docs.sparkSession
     folder = work_folder(spark, "near-duplicates")
@@ -217,7 +226,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     stars = buckets.where("node > first").groupBy(F.col("first").alias("a"), F.col("node").alias("b")).agg(F.count("*").alias("n"))
     best = stars.groupBy("b").agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a"))
-    links = verified(best.select("a", "b"), own, size, percent, f"{folder}/stars")
+    sets = candidate_sets(own, buckets.select(F.col("node").alias("doc_id")).distinct(), size, folder)
+    links = stored(verified(best.select("a", "b"), sets, percent), f"{folder}/star-links")
     grouped = connected_components(links, f"{folder}/star-components")
 
     member = buckets.join(grouped, "node", "left").select("block", "node", F.coalesce("component", "node").alias("component"))
@@ -225,7 +235,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     left = stored(member.join(mixed_up, "block").select("a", F.col("node").alias("b"), "component").distinct(), f"{folder}/mixed")
     families = connected_components(left.select("a", "b"), f"{folder}/families").withColumnRenamed("component", "family")
     members = families.join(left.select(F.col("b").alias("node"), "component").distinct(), "node")
-    links = links.unionByName(stored(links_across(members, own, size, percent, f"{folder}/across"), f"{folder}/across-links"))
+    links = links.unionByName(stored(links_across(members, sets, percent), f"{folder}/across-links"))
     joined = connected_components(links, f"{folder}/components")
 
     copies = made.join(nodes, ["k1", "k2"], "left").select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node"))
