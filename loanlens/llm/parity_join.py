@@ -8,13 +8,11 @@ has at least one block equal to that of any partner (the pigeonhole principle),
 and a join on blocks finds every link. Candidates are then verified on the
 sets themselves.
 
-Groups of copies can be huge, so pairs are never listed within a group:
-
-* documents with equal sets are one node from the start;
-* in each bucket of equal blocks, members are first compared with the smallest
-  one only, which is enough to join up most groups;
-* only where buckets still hold several components are members compared across
-  them, in chunks of bounded size, so that no link that joins two is lost.
+Groups of copies can be huge, so pairs are never listed within a group.
+Documents with equal sets are one node from the start. Members of a bucket of
+equal blocks are tied to its smallest one only, which gives families of
+look-alikes that hold every possible link. Families are then settled in groups
+of bounded size, which return just the links that join them up.
 """
 
 from __future__ import annotations
@@ -149,62 +147,60 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
     return map_texts(docs, SETS, start)
 
 
-def candidate_sets(docs: DataFrame, ids: DataFrame, size: int, folder: str) -> DataFrame:
-    """Sets of the documents that share a bucket, read from their texts once more.
+def group_links(node: np.ndarray, chunk: np.ndarray, flat: np.ndarray, ends: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that join up everything linked within a group of look-alikes.
 
-    Their ids go to the texts as long as they are few; past that, both are shuffled.
+    A member is compared with all others at once. Once most are in one
+    component, only those outside it still have to be compared, so a large
+    group of copies is settled after a few steps. Of two chunks, only links
+    from one to the other are sought.
     """
-    if ids.count() <= MOST_SENT:
-        ids = F.broadcast(ids)
-    return stored(shingle_sets(docs.join(ids, "doc_id", "left_semi"), size), f"{folder}/sets")
-
-
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
-    both = F.size(F.array_intersect("x", "y"))
-    found = pairs.join(left, "a").join(right, "b").where(100 * both >= percent * (F.size("x") + F.size("y") - both))
-    return found.select("a", "b")
-
-
-def links_across(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between different components of a family of look-alikes.
-
-    ``members`` has ``node``, ``family`` and ``component``. Two components whose
-    members all just miss the limit can only be told apart by comparing them
-    all, so a family is dealt into chunks of bounded size and each pair of
-    chunks is one group. A member gives at most one link to each component.
+    sizes = np.diff(ends)
+    order = np.argsort(flat, kind="stable")
+    values, owners = flat[order], np.repeat(np.arange(len(node)), sizes)[order]
+    label, done, found = np.arange(len(node)), np.zeros(len(node), bool), []
+    split = chunk.min() < chunk.max()
+    while True:
+        todo = ~done & (label != np.bincount(label).argmax())
+        if not todo.any():
+            return found
+        x = int(todo.argmax())
+        done[x] = True
+        own = flat[ends[x] : ends[x + 1]]
+        lo, hi = np.searchsorted(values, own), np.searchsorted(values, own, "right")
+        held = np.repeat(lo - np.concatenate([[0], np.cumsum(hi - lo)[:-1]]), hi - lo) + np.arange((hi - lo).sum())
+        both = np.bincount(owners[held], minlength=len(node))
+        linked = (100 * both >= percent * (sizes[x] + sizes - both)) & (label != label[x])
+        if split:
+            linked &= chunk != chunk[x]
+        others, first = np.unique(label[linked], return_index=True)
+        found += [(int(node[x]), int(node[y])) for y in np.flatnonzero(linked)[first]]
+        label[np.isin(label, others)] = label[x]
+
+
+def verified_links(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) within families of look-alikes, checked on the sets themselves.
+
+    ``members`` has ``doc_id``, ``family`` and ``n_shingles``. A family is dealt
+    into chunks of bounded size, and each pair of its chunks is one group. Only
+    texts of members are read again; their ids go to the texts while they are
+    few, and past that both are shuffled.
     """
-    rows = members.join(sets.withColumnRenamed("doc_id", "node"), "node")
-    chunks = rows.groupBy("family").agg(F.ceil(F.sum(F.size("shingles")) / CHUNK).cast("int").alias("chunks"))
-    dealt = rows.join(chunks, "family").withColumn("chunk", F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    dealt = dealt.select("family", F.least("chunk", "other").alias("i"), F.greatest("chunk", "other").alias("j"), "chunk", "node", "component", "shingles")
+    chunks = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / CHUNK).cast("int").alias("chunks"))
+    dealt = members.join(chunks, "family").select("doc_id", "family", "chunks", F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int").alias("chunk"))
+    if members.count() <= MOST_SENT:
+        dealt = F.broadcast(dealt)
+    sets = shingle_sets(docs.join(dealt.select("doc_id"), "doc_id", "left_semi"), size)
+    rows = sets.join(dealt, "doc_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    rows = rows.select("family", F.least("chunk", "other").alias("i"), F.greatest("chunk", "other").alias("j"), "chunk", "doc_id", "shingles")
 
     def compare(group: pa.Table) -> pa.Table:
-        node, component, chunk = (group.column(c).to_numpy() for c in ("node", "component", "chunk"))
         shingles = group.column("shingles").combine_chunks()
-        ends, flat = shingles.offsets.to_numpy(), shingles.values.to_numpy()
-        sizes, owners = np.diff(ends), np.repeat(np.arange(len(node)), np.diff(ends))
-        order = np.argsort(flat, kind="stable")
-        flat_sorted, owners = flat[order], owners[order]
-        kinds, counts = np.unique(component, return_counts=True)
-        split = chunk.min() < chunk.max()
-        found: list[tuple[int, int]] = []
-        for x in np.flatnonzero(component != kinds[counts.argmax()]):
-            own = flat[ends[x] : ends[x + 1]]
-            lo, hi = np.searchsorted(flat_sorted, own), np.searchsorted(flat_sorted, own, "right")
-            spans = np.repeat(lo - np.concatenate([[0], np.cumsum(hi - lo)[:-1]]), hi - lo) + np.arange((hi - lo).sum())
-            both = np.bincount(owners[spans], minlength=len(node))
-            linked = (100 * both >= percent * (sizes[x] + sizes - both)) & (component != component[x])
-            if split:
-                linked &= chunk != chunk[x]
-            ys = np.flatnonzero(linked)
-            found += [(node[x], node[y]) for y in ys[np.unique(component[ys], return_index=True)[1]]]
-        return pa.table({"a": pa.array([min(p) for p in found], pa.int64()), "b": pa.array([max(p) for p in found], pa.int64())})
-
-    return dealt.groupBy("family", "i", "j").applyInArrow(compare, "a long, b long")
+        ends = shingles.offsets.to_numpy()
+        found = group_links(group.column("doc_id").to_numpy(), group.column("chunk").to_numpy(), shingles.values.to_numpy(), ends, percent)
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    return rows.groupBy("family", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -222,21 +218,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nodes = made.where("n_shingles > 0").groupBy("k1", "k2").agg(F.min("doc_id").alias("node"))
     posts = made.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").select(F.explode("blocks").alias("block"), F.col("doc_id").alias("node"))
     shared = posts.groupBy("block").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last").select("block", "first")
-    buckets = stored(posts.join(shared, "block"), f"{folder}/buckets")
-
-    stars = buckets.where("node > first").groupBy(F.col("first").alias("a"), F.col("node").alias("b")).agg(F.count("*").alias("n"))
-    best = stars.groupBy("b").agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a"))
-    sets = candidate_sets(own, buckets.select(F.col("node").alias("doc_id")).distinct(), size, folder)
-    links = stored(verified(best.select("a", "b"), sets, percent), f"{folder}/star-links")
-    grouped = connected_components(links, f"{folder}/star-components")
-
-    member = buckets.join(grouped, "node", "left").select("block", "node", F.coalesce("component", "node").alias("component"))
-    mixed_up = member.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("node").alias("a")).where("low < high").select("block", "a")
-    left = stored(member.join(mixed_up, "block").select("a", F.col("node").alias("b"), "component").distinct(), f"{folder}/mixed")
-    families = connected_components(left.select("a", "b"), f"{folder}/families").withColumnRenamed("component", "family")
-    members = families.join(left.select(F.col("b").alias("node"), "component").distinct(), "node")
-    links = links.unionByName(stored(links_across(members, sets, percent), f"{folder}/across-links"))
-    joined = connected_components(links, f"{folder}/components")
+    alike = posts.join(shared, "block").where("node > first").select(F.col("first").alias("a"), F.col("node").alias("b"))
+    families = connected_components(alike, f"{folder}/families").select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
+    members = stored(made.select("doc_id", "n_shingles").join(families, "doc_id"), f"{folder}/members")
+    joined = connected_components(verified_links(members, own, size, percent), f"{folder}/components")
 
     copies = made.join(nodes, ["k1", "k2"], "left").select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node"))
     return copies.join(joined, "node", "left").select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
