@@ -10,7 +10,7 @@ sets themselves.
 
 Groups of copies can be huge, so pairs are never listed within a group.
 Documents with equal sets are one node from the start. Members of a bucket of
-equal blocks are tied to its smallest one only, which gives families of
+equal blocks stream past in order, each tied to the first, which gives families of
 look-alikes that hold every possible link. Families are then settled in groups
 of bounded size, which return just the links that join them up.
 """
@@ -20,7 +20,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -216,15 +216,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     own = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where(F.col("doc_id").isNotNull())
     made = stored(sketches(own, size, percent), f"{folder}/sketches")
     nodes = made.where("n_shingles > 0").groupBy("k1", "k2").agg(F.min("doc_id").alias("node"))
-    posts = made.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").select(F.explode("blocks").alias("block"), F.col("doc_id").alias("node"))
-    shared = posts.groupBy("block").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last").select("block", "first")
-    alike = posts.join(shared, "block").where("node > first").select(F.col("first").alias("a"), F.col("node").alias("b"))
+    copies = stored(made.where("n_shingles > 0").select("doc_id", "n_shingles", "k1", "k2").join(nodes, ["k1", "k2"]).select("doc_id", "n_shingles", "node"), f"{folder}/copies")
+    extra = copies.where("doc_id <> node").select("doc_id")
+    if extra.count() <= MOST_SENT:
+        extra = F.broadcast(extra)
+    posts = made.join(extra, "doc_id", "left_anti").select(F.explode("blocks").alias("block"), F.col("doc_id").alias("b"))
+    alike = posts.withColumn("a", F.first("b").over(Window.partitionBy("block").orderBy("b"))).where("a < b").select("a", "b")
     families = connected_components(alike, f"{folder}/families").select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
     members = stored(made.select("doc_id", "n_shingles").join(families, "doc_id"), f"{folder}/members")
     joined = connected_components(verified_links(members, own, size, percent), f"{folder}/components")
 
-    copies = made.join(nodes, ["k1", "k2"], "left").select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node"))
-    return copies.join(joined, "node", "left").select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
+    grouped = made.select("doc_id", "n_shingles").join(copies.select("doc_id", "node"), "doc_id", "left").withColumn("node", F.coalesce("node", "doc_id"))
+    return grouped.join(joined, "node", "left").select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
 
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
