@@ -28,7 +28,7 @@ from loanlens.llm.components import connected_components
 from loanlens.llm.text import map_texts, stored, work_folder
 
 #: Ratio of the largest to the smallest set size in a band.
-BAND = 1.5
+BAND = 1.25
 #: N-grams of a family of look-alikes that one side of a comparison holds.
 CHUNK = 1_000_000
 #: Most document ids that are sent to every task.
@@ -100,6 +100,11 @@ def sketch_blocks(found: np.ndarray, percent: int) -> np.ndarray:
     at most ``2 * top * (100 - percent) / (100 + percent)`` n-grams. A block's
     key is the exclusive or of the hashed positions of its bits, in which bits
     flipped twice cancel out.
+
+    Blocks of few n-grams are often equal by chance, the empty ones above all.
+    There are therefore some blocks to spare, and a set leaves out as many of
+    its lightest. Linked sets have more equal blocks than either leaves out, and
+    equal blocks weigh the same, so one that both have posted remains.
     """
     n = len(found)
     tops = band_tops(100 * n // percent + 1)
@@ -108,13 +113,17 @@ def sketch_blocks(found: np.ndarray, percent: int) -> np.ndarray:
     for band, top in enumerate(tops):
         if top < n or band and 100 * n < percent * (tops[band - 1] + 1) and top > n and tops[band - 1] >= n:
             continue
-        blocks = 2 * top * (100 - percent) // (100 + percent) + 1
-        if blocks == 1:
+        most = 2 * top * (100 - percent) // (100 + percent)
+        if not most:
             continue
+        spare = most // 3 + 1
+        blocks = most + 1 + spare
         edges = np.arange(1, blocks, dtype=np.uint64) * np.uint64(2**64 // blocks)
         cuts = np.concatenate([[0], np.searchsorted(found, edges), [n]])
         parity = flips[cuts[1:]] ^ flips[cuts[:-1]]
-        keys.append(mixed(parity + mixed(np.arange(blocks, dtype=np.uint64) + np.uint64(band << 32) + np.uint64(1))))
+        named = mixed(parity + mixed(np.arange(blocks, dtype=np.uint64) + np.uint64(band << 32) + np.uint64(1)))
+        sizes = np.diff(cuts)
+        keys.append(named[sizes >= np.partition(sizes, spare)[spare]])
     return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
 
