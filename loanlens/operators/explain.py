@@ -75,9 +75,9 @@ def reference_point(
 
 
 def _logistic_path_factor(z: Column, z0: Column) -> Column:
-    """(s(z) - s(z0)) / (z - z0), or s'(z) when z = z0."""
-    s, s0 = sigmoid(z), sigmoid(z0)
-    return F.when(z == z0, s * (F.lit(1.0) - s)).otherwise((s - s0) / (z - z0))
+    """(s(z) - s(z0)) / (z - z0), or the slope between them where they are too close to divide."""
+    s, s0, middle = sigmoid(z), sigmoid(z0), sigmoid((z + z0) / 2)
+    return F.when(F.abs(z - z0) < 1e-6, middle * (F.lit(1.0) - middle)).otherwise((s - s0) / (z - z0))
 
 
 def linear_integrated_gradients(

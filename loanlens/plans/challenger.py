@@ -172,7 +172,7 @@ def baselines(sample_design: DataFrame, vocab_sizes: dict[int, list[int]]) -> di
     med = sample_design.groupBy("year").agg(
         *[F.percentile(F.col("x")[i], F.lit(0.5)).alias(f"m{i}") for i in range(k)]
     ).collect()
-    ones = sample_design.select("year", F.posexplode(F.slice("x", k + 1, 100000)).alias("pos", "v")).groupBy("year", "pos").agg(
+    ones = sample_design.select("year", F.posexplode(F.slice("x", F.lit(k + 1), F.greatest(F.size("x") - k, F.lit(0)))).alias("pos", "v")).groupBy("year", "pos").agg(
         F.sum("v").alias("n")
     ).collect()
     counts: dict[int, dict[int, float]] = {}

@@ -207,7 +207,8 @@ def read_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model table read back for all register years, with the target."""
     ctx = Context(spark, data_dir)
     path = ctx.build_paths.model
-    return _read_processed(spark, path, years=spec.DEFAULT_YEARS, columns=[spec.TARGET]).select(
+    years = sorted(r["year"] for r in ctx.model().select("year").distinct().collect())
+    return _read_processed(spark, path, years=years, columns=[spec.TARGET]).select(
         F.col("year").cast("int"), "app_id", spec.TARGET
     )
 

@@ -7,6 +7,7 @@ import os
 import tempfile
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from loanlens import __version__
 
@@ -16,7 +17,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs write their tables and cut lineage there. When the session names no
     folder (a local run or a test), a fresh one is made once per session and
-    set as the checkpoint directory.
+    set as the checkpoint directory. On a cluster that is an error, since
+    executors could not see the folder.
     """
     jsc = spark.sparkContext._jsc
     current = jsc.sc().getCheckpointDir()
@@ -25,29 +27,29 @@ def checkpoint_root(spark: SparkSession) -> str:
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         return conf.rstrip("/")
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="loanlens-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
     return local
 
 
-def _input_tag(data_dir: str) -> str:
-    """A short tag that changes when the input folder or its files change."""
-    h = hashlib.sha1()
-    h.update(os.path.abspath(data_dir).encode())
-    h.update(__version__.encode())
-    try:
-        for name in sorted(os.listdir(data_dir)):
-            st = os.stat(os.path.join(data_dir, name))
-            h.update(f"{name}:{st.st_size}:{int(st.st_mtime)}".encode())
-    except OSError:
-        pass
-    return h.hexdigest()[:12]
+def _input_tag(spark: SparkSession, data_dir: str) -> str:
+    """A short tag that changes when any file below the input folder changes.
+
+    Files are listed by Spark, so the folder may be in any store it reads, and
+    only their names, sizes and times are looked at.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(data_dir)
+    seen = files.select(F.xxhash64("path", "length", "modificationTime").alias("h")).agg(F.count("h"), F.bit_xor("h")).first()
+    return hashlib.sha1(f"{data_dir}:{__version__}:{seen[0]}:{seen[1]}".encode()).hexdigest()[:12]
 
 
 def workspace(spark: SparkSession, data_dir: str) -> str:
     """Folder for the tables built from one input folder."""
-    return f"{checkpoint_root(spark)}/loanlens/{_input_tag(data_dir)}"
+    return f"{checkpoint_root(spark)}/loanlens/{_input_tag(spark, data_dir)}"
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "loanlens") -> SparkSession:

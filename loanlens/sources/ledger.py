@@ -9,7 +9,7 @@ successful run of each pair.
 from __future__ import annotations
 
 import datetime as dt
-import time
+import secrets
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,7 +118,7 @@ def run_row(
 ) -> tuple:
     """One ledger row as a tuple in ``LEDGER_SCHEMA`` order."""
     if run_id is None:
-        run_id = time.time_ns() // 1000 + int(year)
+        run_id = secrets.randbits(63)
     p = [(str(k), None if v is None else str(v)) for k, v in (params or {}).items()]
     items = metrics.items() if isinstance(metrics, Mapping) else (metrics or [])
     m = [(str(k), None if v is None else float(v)) for k, v in items]

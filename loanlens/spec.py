@@ -28,16 +28,15 @@ LEGACY_WANTED = (
     "applicant_ethnicity_name",
 )
 
-# The 15 columns read from a modern-layout register (filings from 2018 on),
-# in the same order as their legacy counterparts above.
+# The 15 columns read from a modern-layout register (filings from 2018 on).
 MODERN_WANTED = (
     "action_taken",
     "loan_amount",
     "income",
     "loan_purpose",
     "lien_status",
-    "derived_dwelling_category",
     "occupancy_type",
+    "derived_dwelling_category",
     "loan_type",
     "preapproval",
     "co_applicant_sex",
