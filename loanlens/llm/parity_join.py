@@ -11,12 +11,16 @@ sets themselves.
 Groups of copies can be huge, so pairs are never listed within a group.
 Documents with equal sets are one node from the start. Members of a bucket of
 equal blocks stream past in order, each tied to the first, which gives families of
-look-alikes that hold every possible link. Families are then settled in groups
-of bounded size, which return just the links that join them up.
+look-alikes that hold every possible link. Popular passages tie many documents
+that are not alike, so families are split once more by their members' rarest
+n-grams, of which linked sets always share one. What is left is settled in
+groups of bounded size, which return just the links that join them up.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -33,6 +37,8 @@ BAND = 1.25
 CHUNK = 1_000_000
 #: Most document ids that are sent to every task.
 MOST_SENT = 1_000_000
+#: Most popular n-grams that are told from rare ones; the others count as rare.
+MOST_POPULAR = 500_000
 #: Word hashes that a task remembers.
 REMEMBERED = 1_000_000
 
@@ -187,20 +193,52 @@ def group_links(node: np.ndarray, chunk: np.ndarray, flat: np.ndarray, ends: np.
         label[np.isin(label, others)] = label[x]
 
 
-def verified_links(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def sent_if_few(ids: DataFrame) -> DataFrame:
+    """``ids``, marked for sending to every task if there are at most ``MOST_SENT``."""
+    return F.broadcast(ids) if ids.count() <= MOST_SENT else ids
+
+
+def tied(posts: DataFrame) -> DataFrame:
+    """Ties (a, b) from the first document ``b`` of every ``block`` to the others."""
+    first = F.first("b").over(Window.partitionBy("block").orderBy("b"))
+    return posts.withColumn("a", first).where("a < b").select("a", "b")
+
+
+def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest n-grams of every set, as many as it takes for linked sets to share one.
+
+    A set of n shares at least ``percent`` of its n-grams with a partner. With
+    all sets in one common order, the first n - n * percent / 100 + 1 of each
+    therefore meet. Any order gives that; rarest first keeps popular passages out.
+    """
+    counts = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n")).where("n > 2")
+    top = counts.orderBy(F.desc("n"), "shingle").limit(MOST_POPULAR).toArrow().sort_by("shingle")
+    popular, times = np.append(top["shingle"].to_numpy(), 0), np.append(top["n"].to_numpy(), 0)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends, flat = batch.column(1).offsets.to_numpy(), batch.column(1).values.to_numpy()
+            at = np.searchsorted(popular[:-1], flat)
+            seen = np.where(popular[at] == flat, times[at], 0)
+            kept = []
+            for a, b in zip(ends, ends[1:]):
+                most = b - a - ((b - a) * percent + 99) // 100 + 1
+                kept.append(flat[a:b][np.lexsort((flat[a:b], seen[a:b]))[:most]])
+            yield pa.RecordBatch.from_arrays([batch.column(0), list_array(kept)], ["doc_id", "shingles"])
+
+    return sets.select("doc_id", "shingles").mapInArrow(run, SETS)
+
+
+def verified_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) within families of look-alikes, checked on the sets themselves.
 
     ``members`` has ``doc_id``, ``family`` and ``n_shingles``. A family is dealt
-    into chunks of bounded size, and each pair of its chunks is one group. Only
-    texts of members are read again; their ids go to the texts while they are
-    few, and past that both are shuffled.
+    into chunks of bounded size, and each pair of its chunks is one group. Ids of
+    members go to the sets while they are few, and past that both are shuffled.
     """
     chunks = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / CHUNK).cast("int").alias("chunks"))
     dealt = members.join(chunks, "family").select("doc_id", "family", "chunks", F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int").alias("chunk"))
-    if members.count() <= MOST_SENT:
-        dealt = F.broadcast(dealt)
-    sets = shingle_sets(docs.join(dealt.select("doc_id"), "doc_id", "left_semi"), size)
-    rows = sets.join(dealt, "doc_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    rows = sets.join(sent_if_few(dealt.distinct()), "doc_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     rows = rows.select("family", F.least("chunk", "other").alias("i"), F.greatest("chunk", "other").alias("j"), "chunk", "doc_id", "shingles")
 
     def compare(group: pa.Table) -> pa.Table:
@@ -212,6 +250,10 @@ def verified_links(members: DataFrame, docs: DataFrame, size: int, percent: int)
     return rows.groupBy("family", "i", "j").applyInArrow(compare, "a long, b long")
 
 
+def members_of(components: DataFrame) -> DataFrame:
+    return components.select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """Set size and component of every document.
 
@@ -226,14 +268,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     made = stored(sketches(own, size, percent), f"{folder}/sketches")
     nodes = made.where("n_shingles > 0").groupBy("k1", "k2").agg(F.min("doc_id").alias("node"))
     copies = stored(made.where("n_shingles > 0").select("doc_id", "n_shingles", "k1", "k2").join(nodes, ["k1", "k2"]).select("doc_id", "n_shingles", "node"), f"{folder}/copies")
-    extra = copies.where("doc_id <> node").select("doc_id")
-    if extra.count() <= MOST_SENT:
-        extra = F.broadcast(extra)
+    extra = sent_if_few(copies.where("doc_id <> node").select("doc_id"))
     posts = made.join(extra, "doc_id", "left_anti").select(F.explode("blocks").alias("block"), F.col("doc_id").alias("b"))
-    alike = posts.withColumn("a", F.first("b").over(Window.partitionBy("block").orderBy("b"))).where("a < b").select("a", "b")
-    families = connected_components(alike, f"{folder}/families").select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
-    members = stored(made.select("doc_id", "n_shingles").join(families, "doc_id"), f"{folder}/members")
-    joined = connected_components(verified_links(members, own, size, percent), f"{folder}/components")
+    families = sent_if_few(members_of(connected_components(tied(posts), f"{folder}/families")))
+    sets = stored(shingle_sets(own.join(families, "doc_id", "left_semi"), size), f"{folder}/sets")
+    rare = rarest_shingles(sets, percent).join(families, "doc_id").select("family", F.explode("shingles").alias("shingle"), F.col("doc_id").alias("b"))
+    alike = members_of(connected_components(tied(rare.select(F.xxhash64("family", "shingle").alias("block"), "b")), f"{folder}/alike"))
+    members = stored(made.select("doc_id", "n_shingles").join(alike, "doc_id"), f"{folder}/members")
+    joined = connected_components(verified_links(members, sets, percent), f"{folder}/components")
 
     grouped = made.select("doc_id", "n_shingles").join(copies.select("doc_id", "node"), "doc_id", "left").withColumn("node", F.coalesce("node", "doc_id"))
     return grouped.join(joined, "node", "left").select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
