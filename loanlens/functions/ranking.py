@@ -84,21 +84,24 @@ def rank_by_uniform(
 def _interpolated(ranked: DataFrame, group_cols: list[str], k: int) -> DataFrame:
     """Per group, the array of k interpolated order statistics.
 
-    ``ranked`` holds candidate rows with the target index ``_i``, its
-    position ``_pos`` = p*(n-1), the ranks ``_lo`` and ``_hi`` to read (floor
-    and ceiling of the position, shifted to the rows at hand) and each row's
-    0-based rank ``_r``. Only the two rows per target survive the filter, so
-    the grouped result is k values per group. A target whose rank is not
-    among the rows gives null.
+    ``ranked`` holds distinct candidate values with the target index ``_i``,
+    its position ``_pos`` = p*(n-1), the ranks ``_lo`` and ``_hi`` to read
+    (floor and ceiling of the position, shifted to the rows at hand), how many
+    rows hold the value, ``_w``, and how many hold it or a smaller one, ``_upto``.
+    At most two values per target survive the filter, so the grouped result is
+    k values per group. A target whose rank is not among the rows gives null.
     """
-    r = F.col("_r")
+
+    def at(rank: str) -> Column:
+        return (F.col(rank) >= F.col("_upto") - F.col("_w")) & (F.col(rank) < F.col("_upto"))
+
     picked = (
-        ranked.where((r == F.col("_lo")) | (r == F.col("_hi")))
+        ranked.where(at("_lo") | at("_hi"))
         .groupBy(*group_cols, "_i")
         .agg(
             F.first("_pos").alias("_pos"),
-            F.max(F.when(r == F.col("_lo"), F.col("_x"))).alias("_vlo"),
-            F.max(F.when(r == F.col("_hi"), F.col("_x"))).alias("_vhi"),
+            F.max(F.when(at("_lo"), F.col("_x"))).alias("_vlo"),
+            F.max(F.when(at("_hi"), F.col("_x"))).alias("_vhi"),
         )
     )
     q = F.col("_vlo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_vhi") - F.col("_vlo"))
@@ -121,8 +124,9 @@ def percentiles(
     ``probs``. Memory stays bounded however large a group is: a sketch
     (``percentile_approx``) brackets each target rank by its values at
     p -/+ ``slack``, one pass counts the rows below each bracket, and only the
-    rows inside a bracket (about 2 * slack of the group) are ranked, by a
-    window whose sort spills to disk, to read the exact order statistics. A
+    distinct values inside a bracket are ranked, by running sums of their row
+    counts, to read the exact order statistics. Tied rows are counted before
+    the shuffle, so a flag held by a whole group costs a row per task. A
     bracket that misses its target rank, which the sketch's error bound makes
     rare, sends that group alone to a full ranked pass. The bracketed pass
     runs when this is called; the returned table is small and in memory.
@@ -147,12 +151,13 @@ def percentiles(
         *[F.when((F.col("_x") >= F.col("_b")[2 * i]) & (F.col("_x") <= F.col("_b")[2 * i + 1]), F.lit(i)) for i in range(k)]
     )
     bracket = tagged.select(*group_cols, "_x", F.explode(F.filter(inside, lambda v: v.isNotNull())).alias("_i"))
+    bracket = bracket.groupBy(*group_cols, "_i", "_x").agg(F.count(F.lit(1)).alias("_w"))
     sizes = sketch.select(*group_cols, "_n").join(below, on=group_cols, how="inner")
     pos = F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("_i") + 1) * (F.col("_n") - 1)
     c_of = F.element_at(F.array(*[F.col(f"_c{i}") for i in range(k)]), F.col("_i") + 1)
-    # Rows of a bracket are numbered in value order by a window per (group,
-    # bracket); its rank in the whole group is the count below plus that.
-    within = Window.partitionBy(*group_cols, "_i").orderBy("_x")
+    # Values of a bracket are ranked by a window per (group, bracket); the rank
+    # in the whole group is the count below plus that.
+    within = Window.partitionBy(*group_cols, "_i").orderBy("_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # One size row per group: a bounded broadcast.
     ranked = bracket.join(F.broadcast(sizes), on=group_cols, how="inner").select(
         *group_cols,
@@ -161,7 +166,8 @@ def percentiles(
         pos.alias("_pos"),
         (F.floor(pos) - c_of).cast("bigint").alias("_lo"),
         (F.ceil(pos) - c_of).cast("bigint").alias("_hi"),
-        (F.row_number().over(within) - 1).cast("bigint").alias("_r"),
+        "_w",
+        F.sum("_w").over(within).alias("_upto"),
     )
     exact = sketch.select(*group_cols).join(_interpolated(ranked, group_cols, k), on=group_cols, how="left")
     # The result has one row of k values per group (years, years x features),
@@ -180,19 +186,21 @@ def percentiles(
     result = spark.createDataFrame(done, schema)
     if not missed:
         return result
-    # Groups whose bracket missed are ranked whole. The sort spills, so even
-    # then memory stays bounded.
+    # Groups whose bracket missed are ranked over all their distinct values.
+    # The sort spills, so even then memory stays bounded.
     missing = spark.createDataFrame(missed, T.StructType(key_fields))
     redo = rows.join(F.broadcast(missing.join(sketch.select(*group_cols, "_n"), on=group_cols)), on=group_cols, how="inner")
-    whole = Window.partitionBy(*group_cols).orderBy("_x")
+    redo = redo.groupBy(*group_cols, "_n", "_x").agg(F.count(F.lit(1)).alias("_w"))
+    whole = Window.partitionBy(*group_cols).orderBy("_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     targets = F.array(*[F.struct(F.lit(i).alias("i"), (F.lit(p) * (F.col("_n") - 1)).alias("pos")) for i, p in enumerate(probs)])
     full = (
-        redo.withColumn("_r", (F.row_number().over(whole) - 1).cast("bigint"))
-        .select(*group_cols, "_x", "_r", F.explode(targets).alias("_t"))
+        redo.withColumn("_upto", F.sum("_w").over(whole))
+        .select(*group_cols, "_x", "_w", "_upto", F.explode(targets).alias("_t"))
         .select(
             *group_cols,
             "_x",
-            "_r",
+            "_w",
+            "_upto",
             F.col("_t.i").alias("_i"),
             F.col("_t.pos").alias("_pos"),
             F.floor("_t.pos").cast("bigint").alias("_lo"),
