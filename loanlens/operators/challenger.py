@@ -3,10 +3,11 @@
 Each member is a one-hidden-layer network with a linear skip path,
 ``f(x) = w2 . tanh(W1 x + b1) + v . x + b2``, on standardized numerics and
 one-hot categories, trained on its own stratified bag. All members of all
-years train together: every step is one Spark job whose Arrow batches return
-per-member gradient sums (NumPy inside the tasks), reduced by a grouped
-aggregate. The Spark driver only keeps parameter-sized vectors and applies
-Adam. Validation AUC is measured every round with the score ladder, and each
+years train together, one Spark job a round: a bag is dealt into parts of
+bounded size, each part takes a few Adam steps from the member's common state,
+and the states of its parts are averaged by their rows. The Spark driver only
+keeps parameter-sized vectors.
+Validation AUC is measured every round with the score ladder, and each
 member keeps its parameters from the round with the strictly best AUC,
 stopping after ``patience`` rounds without gain.
 """
@@ -39,8 +40,8 @@ class NetConfig:
 
 @dataclass(frozen=True)
 class TrainSettings:
-    steps_per_round: int = 8
-    max_rounds: int = 12
+    steps_per_round: int = 24
+    max_rounds: int = 100
     patience: int = 10
 
 
@@ -150,53 +151,50 @@ def feature_slices(vocab_sizes: Sequence[int]) -> list[tuple[str, int, int]]:
 # ------------------------------------------------------------------ training
 
 
+#: Rows of a member's bag that one task trains on.
+PART_ROWS = 50_000
+
 _PARTIAL_SCHEMA = T.StructType([T.StructField("gid", T.StringType()), T.StructField("vec", T.ArrayType(T.DoubleType()))])
 _PRED_SCHEMA = T.StructType(
     [T.StructField("gid", T.StringType()), T.StructField("label", T.IntegerType()), T.StructField("score", T.DoubleType())]
 )
 
 
-def _grad_job(bags: DataFrame, params: dict[str, np.ndarray], dims: dict[str, tuple[int, int]]) -> dict[str, tuple[float, float, np.ndarray]]:
-    """One full-batch pass: per member row count, loss sum and gradient sum."""
-    active = {g: unflatten(v, *dims[g]) for g, v in params.items()}
+def adam_steps(state: np.ndarray, X: np.ndarray, y: np.ndarray, shape: tuple[int, int], cfg: NetConfig, done: int, steps: int) -> np.ndarray:
+    """``state`` (parameters and both Adam moments, one row each) after more steps on all rows."""
+    p, m1, m2 = np.array(state, dtype=float)
+    weights = {k: np.full_like(v, k not in ("b1", "b2")) for k, v in unflatten(p, *shape).items()}
+    decay = cfg.weight_decay * flatten(weights)
+    for t in range(done + 1, done + steps + 1):
+        grad = gradient_sums(unflatten(p, *shape), X, y)[1] / len(y) + decay * p
+        m1 = 0.9 * m1 + 0.1 * grad
+        m2 = 0.999 * m2 + 0.001 * grad * grad
+        p = p - cfg.lr * (m1 / (1 - 0.9**t)) / (np.sqrt(m2 / (1 - 0.999**t)) + 1e-8)
+    return np.stack([p, m1, m2])
 
-    def run(batches):
-        acc: dict[str, np.ndarray] = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            for gid, idx in pdf.groupby("gid").indices.items():
-                p = active.get(gid)
-                if p is None:
-                    continue
-                X = np.vstack(pdf["x"].to_numpy()[idx])
-                y = pdf["label"].to_numpy(dtype=float)[idx]
-                loss, g = gradient_sums(p, X, y)
-                vec = np.concatenate([[len(idx), loss], g])
-                acc[gid] = acc[gid] + vec if gid in acc else vec
-        if acc:
-            yield pd.DataFrame({"gid": list(acc), "vec": [v.tolist() for v in acc.values()]})
-
-    parts = bags.select("gid", "x", "label").mapInPandas(run, _PARTIAL_SCHEMA)
-    summed = parts.groupBy("gid").agg(
-        F.aggregate(F.collect_list("vec"), F.array_repeat(F.lit(0.0), F.size(F.first("vec"))), lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b)).alias("vec")
-    ).collect()
-    out = {}
-    for r in summed:
-        v = np.asarray(r["vec"], dtype=float)
-        out[r["gid"]] = (v[0], v[1], v[2:])
-    return out
 
+def train_round(
+    parts: DataFrame, states: dict[str, np.ndarray], shapes: dict[str, tuple[int, int]], configs: dict[str, NetConfig], done: int, steps: int
+) -> dict[str, np.ndarray]:
+    """Every member's state after one round: the mean over its parts, weighted by rows."""
 
-def spread_by_member(bags: DataFrame, salt: int) -> DataFrame:
-    """Hash-partition training rows by (member, salt bucket).
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        gid = pdf["gid"].iloc[0]
+        after = adam_steps(states[gid], np.vstack(pdf["x"].to_numpy()), pdf["label"].to_numpy(dtype=float), shapes[gid], configs[gid], done, steps)
+        return pd.DataFrame({"gid": [gid], "vec": [np.concatenate([[len(pdf)], len(pdf) * after.ravel()]).tolist()]})
 
-    Each task then holds few members, so one gradient pass emits about one
-    partial vector per (member, bucket) instead of one per (member, task),
-    while a large member still spreads over ``salt`` tasks.
-    """
-    bucket = F.abs(F.xxhash64(F.col("x").cast("string"))) % F.lit(salt)
-    return bags.repartition(bags.sparkSession.sparkContext.defaultParallelism * 2, F.col("gid"), bucket)
+    trained = parts.where(F.col("gid").isin(list(states))).groupBy("gid", "part").applyInPandas(run, _PARTIAL_SCHEMA)
+    sums = trained.select("gid", F.posexplode("vec")).groupBy("gid", "pos").agg(F.sum("col").alias("v"))
+    found = sums.groupBy("gid").agg(F.array_sort(F.collect_list(F.struct("pos", "v")))["v"].alias("vec")).collect()
+    return {r["gid"]: (np.asarray(r["vec"][1:]) / r["vec"][0]).reshape(3, -1) for r in found}
+
+
+def dealt_parts(bags: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
+    """Training rows with their ``part``: as many per member as its rows need."""
+    sizes = bags.groupBy("gid").agg(F.ceil(F.count(F.lit(1)) / part_rows).alias("n"))
+    # One size row per member: a bounded broadcast.
+    dealt = bags.join(F.broadcast(sizes), "gid").select("gid", F.pmod(F.xxhash64("x", "label"), F.col("n")).alias("part"), "x", "label")
+    return dealt.repartition(bags.sparkSession.sparkContext.defaultParallelism * 2, "gid", "part")
 
 
 def predict_members(rows: DataFrame, members: dict[str, np.ndarray], dims: dict[str, tuple[int, int]], route: dict[str, list[str]], key: str) -> DataFrame:
@@ -238,32 +236,19 @@ def train_networks(
     """
     shapes = {g: (dims[g], configs[g].hidden) for g in configs}
     params = {g: flatten(init_params(dims[g], configs[g])) for g in configs}
-    m1 = {g: np.zeros_like(v) for g, v in params.items()}
-    m2 = {g: np.zeros_like(v) for g, v in params.items()}
-    decay = {g: flatten({**{k: np.ones_like(a) for k, a in init_params(dims[g], configs[g]).items()}, "b1": np.zeros(configs[g].hidden), "b2": np.zeros(1)}) for g in configs}
+    states = {g: np.stack([p, np.zeros_like(p), np.zeros_like(p)]) for g, p in params.items()}
     best = {g: (None, -np.inf, 0) for g in configs}
     history: list[tuple[str, int, float]] = []
     active = set(configs)
-    step = 0
-    bags = spread_by_member(bags, salt=4).persist()
+    bags = dealt_parts(bags).persist()
     validation = validation.persist()
     try:
         for rnd in range(1, settings.max_rounds + 1):
             if not active:
                 break
-            for _ in range(settings.steps_per_round):
-                step += 1
-                sums = _grad_job(bags, {g: params[g] for g in active}, shapes)
-                for g, (n, _loss, grad) in sums.items():
-                    if n <= 0:
-                        continue
-                    cfg = configs[g]
-                    grad = grad / n + cfg.weight_decay * decay[g] * params[g]
-                    m1[g] = 0.9 * m1[g] + 0.1 * grad
-                    m2[g] = 0.999 * m2[g] + 0.001 * grad * grad
-                    mh = m1[g] / (1 - 0.9**step)
-                    vh = m2[g] / (1 - 0.999**step)
-                    params[g] = params[g] - cfg.lr * mh / (np.sqrt(vh) + 1e-8)
+            done = (rnd - 1) * settings.steps_per_round
+            states.update(train_round(bags, {g: states[g] for g in active}, shapes, configs, done, settings.steps_per_round))
+            params = {g: state[0] for g, state in states.items()}
             preds = predict_members(validation, {g: params[g] for g in active}, shapes, route, key)
             aucs = {r["gid"]: r["auc"] for r in M.auc_gini(preds, by=["gid"]).collect()}
             stopped = set()
