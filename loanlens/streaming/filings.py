@@ -14,18 +14,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.operators.prepare import action_code
-
 _SEP = "\u001f"
+#: Stands for null in a record's digest, so that null and empty text differ.
+_NULL = "\u0000"
 
 AMOUNT_COLUMN = {"legacy": "loan_amount_000s", "modern": "loan_amount"}
 
 STATE_COLUMNS = ("source", "app_id", "digest", "year", "filed_at", "action_taken", "amount_text")
 
 
-def row_digest(df: DataFrame) -> F.Column:
-    """SHA-256 of all values as text, joined by a unit separator, null as ''."""
-    parts = [F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")) for c in df.columns]
+def row_digest(df: DataFrame, null: str = "") -> F.Column:
+    """SHA-256 of all values as text, joined by a unit separator, nulls as ``null``."""
+    parts = [F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(null)) for c in df.columns]
     return F.sha2(F.concat_ws(_SEP, *parts), 256)
 
 
@@ -35,7 +35,7 @@ def filing_records(raw: DataFrame, source: str) -> DataFrame:
     return raw.select(
         F.lit(source).alias("source"),
         F.col("app_id").cast("bigint").alias("app_id"),
-        row_digest(raw).alias("digest"),
+        row_digest(raw, _NULL).alias("digest"),
         F.col("year").cast("int").alias("year"),
         F.col("filed_at"),
         F.col("action_taken").cast("string").alias("action_taken"),
@@ -72,44 +72,31 @@ def latest_filings(records: DataFrame) -> DataFrame:
     )
 
 
-def committed_versions(spark: SparkSession, state_root: str) -> list[int]:
-    """Batch ids of the state versions under ``state_root`` that finished writing."""
-    jvm = spark._jvm
-    root = jvm.org.apache.hadoop.fs.Path(state_root)
-    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("batch="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-def read_state(spark: SparkSession, state_root: str, before: int | None = None) -> DataFrame | None:
-    """The latest committed state (below batch ``before`` when given), or None."""
-    versions = [v for v in committed_versions(spark, state_root) if before is None or v < before]
-    if not versions:
-        return None
-    return spark.read.parquet(f"{state_root}/batch={versions[-1]}")
-
-
-def merge_batch_into(spark: SparkSession, state_root: str, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Merge ``batch`` (records) into the state and commit it as version ``batch_id``.
-
-    Each batch writes a new version folder from the latest version committed
-    before it; nothing committed is overwritten. A batch that fails part way
-    leaves its folder without a ``_SUCCESS`` marker, and its retry (the
-    stream replays the same batch id) rewrites that folder from the same
-    base, so the merge is idempotent. Older versions are kept; removing them
-    is left to the table's owner.
+def committed_batches(spark: SparkSession, state_root: str) -> list[str]:
+    """Folders of the batches under ``state_root`` that finished writing."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{state_root}/stream=*/batch=*/_SUCCESS")
+    found = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker)
+    return sorted(f.getPath().getParent().toString() for f in found)
+
+
+def read_state(spark: SparkSession, state_root: str) -> DataFrame | None:
+    """Distinct records of all committed batches, or None before the first."""
+    batches = committed_batches(spark, state_root)
+    return merge_records(None, spark.read.parquet(*batches)) if batches else None
+
+
+def merge_batch_into(spark: SparkSession, state_root: str, batch: DataFrame, batch_id: int, stream: str) -> DataFrame:
+    """Add the records of ``batch`` to the state and return the state.
+
+    A batch writes only its own records, into a folder named by its stream and
+    id, so streams share a state without touching each other's batches and the
+    cost of a merge follows the batch. A batch that failed part way has no
+    ``_SUCCESS`` marker and is written again; one that is committed stays.
     """
-    merged = merge_records(read_state(spark, state_root, before=batch_id), batch)
-    path = f"{state_root}/batch={batch_id}"
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    folder = f"stream={stream}/batch={batch_id}"
+    if not any(path.endswith(f"/{folder}") for path in committed_batches(spark, state_root)):
+        batch.select(*STATE_COLUMNS).write.mode("overwrite").parquet(f"{state_root}/{folder}")
+    return read_state(spark, state_root)
 
 
 def stream_register(
@@ -123,15 +110,17 @@ def stream_register(
     """Structured Streaming: merge each newly landed register file into the state.
 
     Files dropped into ``landing_path`` (Parquet with ``schema``) are read as
-    a stream; each micro-batch is reduced to records and committed as a new
-    state version with ``merge_batch_into``. The stream's checkpoint makes
-    the merge resume after a failure without reprocessing finished files.
-    Returns the started query.
+    a stream; each micro-batch is reduced to records and committed with
+    ``merge_batch_into``. The stream's checkpoint makes the merge resume after
+    a failure without reprocessing finished files. It also holds the stream's
+    id, so one that starts afresh adds to the state under a new name. Returns
+    the started query.
     """
     stream = spark.readStream.schema(schema).parquet(landing_path)
 
     def _merge(batch_df: DataFrame, batch_id: int) -> None:
-        merge_batch_into(spark, state_root, filing_records(batch_df, source), batch_id)
+        name = spark.read.json(f"{checkpoint_path}/metadata").first()["id"]
+        merge_batch_into(spark, state_root, filing_records(batch_df, source), batch_id, name)
 
     return (
         stream.writeStream.foreachBatch(_merge)
@@ -158,7 +147,3 @@ def fingerprint(raw: DataFrame, source: str) -> DataFrame:
         F.col("n_rows").cast("bigint"),
         F.col("_sum").cast("decimal(38,0)").cast("string").alias("digest"),
     )
-
-
-def action_as_int(df: DataFrame) -> DataFrame:
-    return df.withColumn("action_code", action_code("action_taken"))
