@@ -21,6 +21,9 @@ from loanlens.operators import prepare as P
 from loanlens.sources import ledger
 from loanlens.sources.tables import write_partitioned
 
+#: Characters of an error's text that the ledger keeps.
+ERROR_CHARS = 2000
+
 
 @dataclass(frozen=True)
 class BuildPaths:
@@ -71,6 +74,23 @@ def row_funnel(harmonized: DataFrame, model: DataFrame) -> DataFrame:
     )
 
 
+class BuildError(RuntimeError):
+    """Some years could not be built; the others are written."""
+
+
+def build_years(spark: SparkSession, legacy_raw: DataFrame, modern_raw: DataFrame, codebook: DataFrame, paths: BuildPaths, years: list[int]) -> dict[int, int]:
+    """Write the tables of ``years`` as one plan; returns the model rows per year."""
+    chosen = F.col("year").isin(years)
+    write_partitioned(P.latest_harmonized(legacy_raw.where(chosen), modern_raw.where(chosen), codebook), paths.harmonized)
+    harmonized = spark.read.parquet(paths.harmonized).where(chosen)
+    model, protected = P.separate_protected(P.clean(harmonized))
+    P.leakage_guard(model)
+    write_partitioned(model, paths.model)
+    write_partitioned(protected, paths.protected)
+    write_partitioned(row_funnel(harmonized, spark.read.parquet(paths.model).where(chosen)), paths.funnel)
+    return {r["year"]: r["rows_after_dropna"] for r in spark.read.parquet(paths.funnel).where(chosen).collect()}
+
+
 def build_model_tables(
     spark: SparkSession,
     legacy_raw: DataFrame,
@@ -80,54 +100,40 @@ def build_model_tables(
     years: Iterable[int] | None = None,
     force: bool = False,
 ) -> BuildPaths:
-    """Build the model, protected and funnel tables for the years still to do."""
+    """Build the model, protected and funnel tables for the years still to do.
+
+    All years run as one plan. If it fails, each runs alone, so that a broken
+    year stops no other; ``BuildError`` then names the broken ones. The ledger
+    has a row for every year tried, failures with their error, and the next
+    call builds only what is left.
+    """
     paths = BuildPaths(out_root)
     if years is None:
         found = legacy_raw.select("year").union(modern_raw.select("year")).distinct().collect()
-        years = sorted(int(r["year"]) for r in found if r["year"] is not None)
+        years = [r["year"] for r in found if r["year"] is not None]
     years = sorted(set(int(y) for y in years))
     runs = ledger.read_runs(spark, paths.ledger)
     plan = ledger.pending_stage_years(spark, runs, years=years, stages=["build"], force=force)
     todo = sorted(int(r["year"]) for r in plan.where("todo").select("year").collect())
-    if not todo:
-        return paths
-
-    started = ledger.now()
-    try:
-        leg = legacy_raw.where(F.col("year").isin(todo))
-        mod = modern_raw.where(F.col("year").isin(todo))
-        write_partitioned(P.latest_harmonized(leg, mod, codebook), paths.harmonized)
-        harmonized = spark.read.parquet(paths.harmonized).where(F.col("year").isin(todo))
-
-        prepared = P.clean(harmonized)
-        model, protected = P.separate_protected(prepared)
-        P.leakage_guard(model)
-        write_partitioned(model, paths.model)
-        write_partitioned(protected, paths.protected)
-
-        model_back = spark.read.parquet(paths.model).where(F.col("year").isin(todo))
-        write_partitioned(row_funnel(harmonized, model_back), paths.funnel)
-        counts = {
-            int(r["year"]): int(r["rows_after_dropna"])
-            for r in spark.read.parquet(paths.funnel).where(F.col("year").isin(todo)).collect()
-        }
-    except Exception:
-        ledger.record_runs(
-            spark, paths.ledger, [ledger.run_row("build", y, "failed", started, ledger.now()) for y in todo]
-        )
-        raise
-    finished = ledger.now()
-    ledger.record_runs(
-        spark,
-        paths.ledger,
-        [
-            ledger.run_row(
-                "build", y, "ok", started, finished, counts.get(y, 0),
-                params={"force": force}, metrics={"rows_out": counts.get(y, 0)},
-            )
-            for y in todo
-        ],
-    )
+    batches, failed = [todo] if todo else [], {}
+    while batches:
+        batch, started = batches.pop(0), ledger.now()
+        try:
+            counts = build_years(spark, legacy_raw, modern_raw, codebook, paths, batch)
+        except Exception as error:
+            if len(batch) > 1:
+                batches = [[year] for year in batch]
+                continue
+            failed[batch[0]] = error
+            rows = [ledger.run_row("build", batch[0], "failed", started, ledger.now(), params={"force": force, "error": str(error)[:ERROR_CHARS]})]
+        else:
+            rows = [
+                ledger.run_row("build", y, "ok", started, ledger.now(), counts.get(y, 0), params={"force": force}, metrics={"rows_out": counts.get(y, 0)})
+                for y in batch
+            ]
+        ledger.record_runs(spark, paths.ledger, rows)
+    if failed:
+        raise BuildError(f"years not built: {sorted(failed)}") from next(iter(failed.values()))
     return paths
 
 

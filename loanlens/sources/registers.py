@@ -26,14 +26,20 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_register_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Yearly CSV files (``year_<Y>.csv``) as all-text columns plus ``year``.
+    """Yearly CSV files or folders (``year_<Y>.csv``) as all-text columns plus ``year``.
 
     Every column is read as a string (no inference: a partial schema binds by
-    position), and the filing year comes from the file name.
+    position), and the filing year comes from the name under which Spark lists
+    the path. Headers may differ between paths: columns are matched by name,
+    and one that a path lacks is null there.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(paths)
-    year = F.regexp_extract(F.col("_metadata.file_name"), r"(\d{4})", 1).cast("int")
-    return raw.withColumn("year", year)
+    out = None
+    for path in [paths] if isinstance(paths, str) else paths:
+        raw = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
+        year = F.regexp_extract(F.col("_metadata.file_path"), r"year_(\d{4})", 1).cast("int")
+        part = raw.withColumn("year", year)
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out
 
 
 def _text_or_null(df: DataFrame, name: str):
