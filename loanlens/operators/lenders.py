@@ -66,18 +66,19 @@ def latest_filing_lenders(legacy_raw: DataFrame, modern_raw: DataFrame) -> DataF
 
 
 def lender_directory(lenders: DataFrame) -> DataFrame:
-    """(source, lender_key, lender_id, lender_name), one row per key.
+    """(source, lender_key, lender_id, lender_name, stored_name), one row per key.
 
     A key shared by several lender rows maps to the smallest ``lender_id``,
-    so joining counts to the directory never duplicates them.
+    so joining counts to the directory never duplicates them. ``lender_name``
+    is trimmed, ``stored_name`` is not.
     """
     out = None
     for source, key in (("legacy", "respondent_id"), ("modern", "lei")):
         part = (
             lenders.where(F.col(key).isNotNull())
             .groupBy(F.col(key).alias("lender_key"))
-            .agg(F.min(F.struct("lender_id", F.trim("lender_name").alias("lender_name"))).alias("_l"))
-            .select(F.lit(source).alias("source"), "lender_key", "_l.lender_id", "_l.lender_name")
+            .agg(F.min(F.struct("lender_id", "lender_name")).alias("_l"))
+            .select(F.lit(source).alias("source"), "lender_key", "_l.lender_id", F.trim("_l.lender_name").alias("lender_name"), F.col("_l.lender_name").alias("stored_name"))
         )
         out = part if out is None else out.unionByName(part)
     return out

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens import spec
@@ -78,3 +78,38 @@ def missingness_by_outcome(labelled: DataFrame, source: str, columns: Sequence[s
         "null_rate_approved",
         F.when(F.col("null_rate_approved") > 0, F.col("null_rate_denied") / F.col("null_rate_approved")).alias("ratio"),
     )
+
+
+def label_breaks(model: DataFrame, features: Sequence[str] = spec.CATEGORICAL_FEATURES, new_layout: int = 2018) -> DataFrame:
+    """How each category label's share moves when the register's layout changes.
+
+    A label 'vanished' or is 'new' if it occurs on one side of ``new_layout``
+    only. It made a 'jump' if its share changed more than between any other
+    neighbouring years, else it is 'steady'. Null counts as a label, and years
+    without rows take no part. Everything after the first count works on a few
+    rows per feature.
+    """
+    labels = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in features]))
+    counts = model.select("year", labels.alias("l")).groupBy("year", "l.feature", "l.value").agg(F.count("*").alias("n"))
+    by_year = F.map_from_entries(F.collect_list(F.struct("year", "n")))
+    totals = counts.groupBy("feature", "year").agg(F.sum("n").alias("n")).groupBy("feature").agg(by_year.alias("rows"))
+    found = counts.groupBy("feature", "value").agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"), by_year.alias("held"))
+
+    def share(year: Column) -> Column:
+        return F.coalesce(F.try_element_at("held", year), F.lit(0)) / F.try_element_at("rows", year)
+
+    others = F.filter(F.map_keys("rows"), lambda y: F.map_contains_key("rows", y - 1) & (y != new_layout))
+    out = found.join(totals, "feature").select(
+        "feature",
+        "value",
+        F.col("first_year").cast("int"),
+        F.col("last_year").cast("int"),
+        share(F.lit(new_layout - 1)).alias("share_before"),
+        share(F.lit(new_layout)).alias("share_after"),
+        F.array_max(F.transform(others, lambda y: F.abs(share(y) - share(y - 1)))).alias("usual_change"),
+    )
+    jumped = F.abs(F.col("share_after") - F.col("share_before")) > F.col("usual_change")
+    return out.withColumn(
+        "verdict",
+        F.when(F.col("last_year") < new_layout, "vanished").when(F.col("first_year") >= new_layout, "new").when(jumped, "jump").when(~jumped, "steady"),
+    )

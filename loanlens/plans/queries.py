@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from loanlens import spec
 from loanlens.functions.columns import parse_number
 from loanlens.operators import challenger as CH
+from loanlens.operators import disparity as DS
 from loanlens.operators import drift as D
 from loanlens.operators import encoding as EN
 from loanlens.operators import explain as E
@@ -64,8 +65,9 @@ def input_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest submitted record per (source, app_id) with its restatement count."""
     ctx = Context(spark, data_dir)
-    records = FL.filing_records(ctx.legacy, "legacy").unionByName(FL.filing_records(ctx.modern, "modern"))
-    return FL.latest_filings(records)
+    state = f"{ctx.root}/filings"
+    FL.merge_batch_into(spark, state, FL.filing_records(ctx.legacy, "legacy"), 0, "legacy")
+    return FL.latest_filings(FL.merge_batch_into(spark, state, FL.filing_records(ctx.modern, "modern"), 0, "modern"))
 
 
 def lender_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +77,18 @@ def lender_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return LD.lender_concentration(filings, ctx.table("lenders"))
 
 
+def lender_disparity_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approval gaps of each lender's own decisions that chance doesn't explain."""
+    ctx = Context(spark, data_dir)
+    filings = LD.latest_filing_lenders(ctx.legacy, ctx.modern)
+    return DS.lender_disparity(ctx.model(), ctx.protected(), filings, ctx.table("lenders"), ctx.group_pairs())
+
+
+def label_break_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category labels that appear, vanish or jump in share when the layout changes."""
+    return PR.label_breaks(Context(spark, data_dir).model())
+
+
 # ---------------------------------------------------------------- preparation
 
 
