@@ -30,9 +30,11 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 #: Weak parts: what they look like, and the role they play in a credential.
 WEAK = (
     ("user", "identifier", re.compile(r"\b(?:user(?:name)?|login|client_id|account)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9_.@+-]{3,})", re.I | re.A)),
-    ("key", "secret", re.compile(r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{32,88}={0,2}(?![A-Za-z0-9+/=])")),
+    ("key", "secret", re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{32,88}={0,2}(?![A-Za-z0-9+/=])")),
     ("endpoint", "endpoint", re.compile(r"\b(?:https?|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://[^\s\"'<>]+", re.A)),
 )
+#: Host and path of an endpoint, without user details and query.
+ADDRESS = re.compile(r":(?://[^?#]*@)?([^?#]*)")
 ROLES = {"assign": "secret", "access": "identifier", "hex": "secret"} | {kind: role for kind, role, _ in WEAK}
 KINDS = tuple(ROLES)
 
@@ -68,8 +70,10 @@ def mixed(token: str) -> bool:
 def linked_parts(text: str, strong: list[tuple[str, int, int]], scope: int) -> list[tuple[str, int, int]]:
     """Weak parts within ``scope`` characters of a part that completes them.
 
-    A secret needs an identifier, an identifier needs a secret, and an
-    endpoint needs either. Parts that overlap a strong one are that one.
+    A secret needs an identifier or an endpoint, an identifier needs a secret,
+    and an endpoint needs either. Long paths look like keys, so endpoints don't
+    complete a key within an endpoint's address. Parts that overlap a strong
+    one are that one.
     """
     covered = sorted((a, b) for _, a, b in strong)
     reach = [0]
@@ -77,8 +81,11 @@ def linked_parts(text: str, strong: list[tuple[str, int, int]], scope: int) -> l
         reach.append(max(reach[-1], b))
     heads = [a for a, _ in covered]
     weak = []
+    addresses = []
     for kind, _, pattern in WEAK:
         for m in pattern.finditer(text):
+            if kind == "endpoint":
+                addresses.append(ADDRESS.search(text, *m.span()).span(1))
             if kind == "key" and not mixed(m[0]):
                 continue
             if reach[bisect_left(heads, m.end())] <= m.start():
@@ -93,8 +100,13 @@ def linked_parts(text: str, strong: list[tuple[str, int, int]], scope: int) -> l
         own = starts[role]
         return bisect_right(own, b + scope) > bisect_left(own, a - scope)
 
-    needs = {"secret": ("identifier",), "identifier": ("secret",), "endpoint": ("identifier", "secret")}
-    return [(kind, a, b) for kind, a, b in weak if any(near(role, a, b) for role in needs[ROLES[kind]])]
+    def needs(kind: str, a: int) -> tuple[str, ...]:
+        if kind == "key":
+            at = bisect_right(addresses, (a, len(text))) - 1
+            return ("identifier",) if at >= 0 and a < addresses[at][1] else ("identifier", "endpoint")
+        return ("secret",) if kind == "user" else ("identifier", "secret")
+
+    return [(kind, a, b) for kind, a, b in weak if any(near(role, a, b) for role in needs(kind, a))]
 
 
 def written(parts: list[tuple[str, int, int]]) -> str:

@@ -94,6 +94,20 @@ def test_secrets_and_linked_parts():
     assert secret_parts.scan("secret: token = abcdefghijklmnop")[0] == []
 
 
+def test_keys_after_equals_signs_and_beside_endpoints():
+    key = "aB3dE6gH9kL2mN5pQ8sT1vW4yZ7bC0eF3hJ6kM9n"  # made up for the test
+
+    def linked(text):
+        return [(kind, text[a:b]) for kind, a, b in secret_parts.scan(text)[1]]
+
+    assert linked(f"AWS_ACCESS_KEY_ID=AKIA{'A1' * 8}\nAWS_SECRET_ACCESS_KEY={key}\n") == [("key", key)]  # made up for the test
+    assert linked(f"SIGNING_KEY={key}") == []
+    assert linked(f"https://api.example.org/v1 {key}") == [("key", key), ("endpoint", "https://api.example.org/v1")]
+    for url in (f"https://api.example.org/v1?sig={key}", f"redis://:{key}@cache.example.org/0"):
+        assert linked(url) == [("key", key), ("endpoint", url)]
+    assert [kind for kind, _ in linked(f"https://example.org/{key} http://example.org")] == ["endpoint", "endpoint"]
+
+
 def test_toxicity_learns_cues_and_reads_clauses(spark):
     plain = "la mo ti re sa ku no pe di fa".split()
     rng = random.Random(3)
