@@ -4,16 +4,18 @@ A notice is often copied with a typo, a dropped word or another version mark.
 The scan allows each notice a number of edits and still reads every text only
 once per seed: a notice split into one more piece than the allowed edits keeps
 at least one piece unchanged (the pigeonhole principle), so exact search for
-the pieces finds every place worth a look. There the ``regex`` library matches
-the whole notice with a bounded number of errors and gives its span.
+the pieces finds every place worth a look. There the edit distance between the
+notice and each run of whole words is computed with one bit per character of
+the notice (Myers' method), which misses no place and gives the exact edits.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -66,53 +68,64 @@ SCHEMA = T.StructType(
 
 @dataclass(frozen=True)
 class Notice:
-    """A notice with its seeds (piece and offset) and its bounded-error pattern."""
+    """A notice with its seeds (piece and offset) and, for every byte, a mask of its places."""
 
     label: str
     wording: bytes
     edits: int
     seeds: tuple[tuple[bytes, int], ...]
-    pattern: regex.Pattern
+    masks: tuple[int, ...]
 
     @classmethod
     def of(cls, label: str, wording: str, edits: int) -> Notice:
         text, n = wording.encode(), edits + 1
         cuts = [len(text) * i // n for i in range(n + 1)]
         seeds = tuple((text[a:b], a) for a, b in zip(cuts, cuts[1:]))
-        return cls(label, text, edits, seeds, regex.compile(rb"(?b)(?:%s){e<=%d}" % (regex.escape(text, literal_spaces=True), edits)))
+        masks = tuple(sum(1 << i for i, own in enumerate(text) if own == byte) for byte in range(256))
+        return cls(label, text, edits, seeds, masks)
+
+    def ends(self, text: bytes, start: int) -> Iterator[tuple[int, int]]:
+        """Word ends up to which ``text`` from ``start`` is the notice within its edits, and the edits.
+
+        ``plus`` and ``minus`` mark where the column of distances rises and falls
+        by one along the notice; ``distance`` is its last value.
+        """
+        width = len(self.wording)
+        full, last = (1 << width) - 1, 1 << (width - 1)
+        plus, minus, distance = full, 0, width
+        for at in range(start, min(len(text), start + width + self.edits + 1)):
+            if text[at] == 32 and distance <= self.edits:
+                yield at, distance
+            same = self.masks[text[at]] | minus
+            level = (((same & plus) + plus) ^ plus) | same
+            rise, fall = minus | ~(plus | level), plus & level
+            distance += bool(rise & last) - bool(fall & last)
+            rise, fall = rise << 1 | 1, fall << 1
+            plus, minus = (fall | ~(level | rise)) & full, level & rise & full
 
 
 def fuzzy_spans(text: bytes, notice: Notice) -> list[tuple[int, int, int]]:
     """Start, end and edits of the notice's places in ``text``, without overlap.
 
-    A place starts and ends with a whole word. Seeds close to each other share
-    one window, so a text full of seeds is still matched piece by piece once.
+    A place starts and ends with a whole word. Of places that overlap, the one
+    with the fewest edits counts. Every word start near a seed is tried once.
     """
-    width, slack = len(notice.wording), notice.edits
-    windows: list[list[int]] = []
-    hits = []
+    starts = set()
     for seed, offset in notice.seeds:
         at = text.find(seed)
         while at >= 0:
-            hits.append(at - offset)
+            low, high = max(0, at - offset - notice.edits - 1), max(0, at - offset + notice.edits)
+            blank = text.find(b" ", low, high)
+            while blank >= 0:
+                starts.add(blank + 1)
+                blank = text.find(b" ", blank + 1, high)
             at = text.find(seed, at + 1)
-    for origin in sorted(hits):
-        a, b = max(0, origin - slack - 1), min(len(text), origin + width + slack + 1)
-        if windows and a <= windows[-1][1]:
-            windows[-1][1] = b
-        else:
-            windows.append([a, b])
-    found = []
-    for a, b in windows:
-        while m := notice.pattern.search(text, a, b):
-            s, e = m.span()
-            s += text[s : s + 1] == b" "
-            e -= text[e - 1 : e] == b" "
-            if text[s - 1 : s] == b" " and text[e : e + 1] == b" ":
-                found.append((s, e, sum(m.fuzzy_counts)))
-                a = e
-            else:
-                a = m.start() + 1
+    places = [(edits, start, end) for start in starts for end, edits in notice.ends(text, start)]
+    found: list[tuple[int, int, int]] = []
+    for edits, start, end in sorted(places):
+        at = bisect_left(found, (start,))
+        if (at == 0 or found[at - 1][1] <= start) and (at == len(found) or end <= found[at][0]):
+            found.insert(at, (start, end, edits))
     return found
 
 

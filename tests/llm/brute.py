@@ -71,3 +71,20 @@ def components(docs, size=3, percent=90):
                 ra, rb = root(a), root(b)
                 label[max(ra, rb)] = min(ra, rb)
     return {d: (len(sets[d]), root(d)) for d in ids}
+
+
+def distance(a, b):
+    """Edits between two sequences."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        old, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(old[j] + 1, row[-1] + 1, old[j - 1] + (x != y)))
+    return row[-1]
+
+
+def close_runs(text, wording, edits):
+    """(start, end, edits) of every run of whole words within ``edits`` of ``wording``."""
+    blanks = [i for i, c in enumerate(text) if c == 32]
+    runs = [(a + 1, b) for a in blanks for b in blanks if abs(b - a - 1 - len(wording)) <= edits]
+    return [(a, b, d) for a, b in runs if (d := distance(text[a:b], wording)) <= edits]

@@ -84,6 +84,38 @@ def test_license_edits_and_exact_phrases():
     assert (label, raw[start:end], edits) == ("apache-2", "Apache Licence, Version 2", 1)
 
 
+@pytest.mark.parametrize(
+    ("raw", "want"),
+    [
+        ("under the MIT licenses", [("mit", "under the MIT licenses", 1)]),
+        ("under the MIT licence or under the MIT license", [("mit", "under the MIT licence", 1), ("mit", "under the MIT license", 0)]),
+        (
+            "Redistribution and use in source and binary forms, with or without modifications",
+            [("bsd", "Redistribution and use in source and binary forms, with or without modifications", 1)],
+        ),
+        ("the Mozilla Pubeic License, version", [("mpl-2", "Mozilla Pubeic License, version", 3)]),
+        ("plunder the MIT licensees", []),
+    ],
+)
+def test_license_notices_of_whole_words(raw, want):
+    found = license_notices.scan(raw, tuple(license_notices.Notice.of(*n) for n in license_notices.NOTICES))[2]
+    assert [(label, raw[start:end], edits) for label, start, end, edits in found] == want
+
+
+def test_license_places_against_every_run_of_words():
+    rng = random.Random(11)
+    for label, wording, edits in license_notices.NOTICES * 20:
+        letters = list(wording)
+        for _ in range(rng.randint(0, edits + 1)):
+            at = rng.randrange(len(letters))
+            letters[at : at + rng.randint(0, 1)] = rng.choice(["", "e", "s", " "])
+        text = " ".join(["", *f"or in {''.join(letters)} and".split(), ""]).encode()
+        want = brute.close_runs(text, wording.encode(), edits)
+        found = license_notices.fuzzy_spans(text, license_notices.Notice.of(label, wording, edits))
+        assert set(found) <= set(want) and bool(found) == bool(want)
+        assert not want or min(e for *_, e in found) == min(e for *_, e in want)
+
+
 def test_secrets_and_linked_parts():
     key = "aB3dE6gH9kL2mN5pQ8sT1vW4yZ7bC0eF3hJ6kM9n"  # made up for the test
     strong, linked = secret_parts.scan(f"É password = 'abcdefghijkl' x {key}")
