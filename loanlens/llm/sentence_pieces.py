@@ -40,6 +40,7 @@ ENCODED = T.StructType(
         T.StructField("restored", T.BooleanType()),
     ]
 )
+DECODED = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("text", T.StringType())])
 
 
 class PieceModel:
@@ -245,3 +246,22 @@ def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
         return work
 
     return map_texts(docs, ENCODED, start, id_col, text_col)
+
+
+def decode_texts(tokens: DataFrame, model_path: str, id_col: str = "doc_id", tokens_col: str = "token_ids") -> DataFrame:
+    """``doc_id`` and ``text`` of every row of token ids, by the model that made them.
+
+    No tokens, or null for them, give an empty text. One row per input row.
+    """
+    tokens.sparkSession.sparkContext.addFile(model_path)
+    name = model_path.rstrip("/").rpartition("/")[2]
+
+    def start():
+        model = PieceModel(SparkFiles.get(name))
+
+        def work(ids: list, rows: list) -> dict[str, list]:
+            return {"doc_id": ids, "text": [model.decode(np.array(row or [], np.int32)) for row in rows]}
+
+        return work
+
+    return map_texts(tokens, DECODED, start, id_col, tokens_col)

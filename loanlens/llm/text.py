@@ -49,7 +49,8 @@ def map_texts(
     and texts of a slice (null texts as empty ones) and returns its output
     columns. A slice ends once it holds ``STEP_CHARS`` characters, so memory
     follows the longest text and not the Arrow batch. Only the two named
-    columns are read; others, whatever their names, play no part.
+    columns are read; others, whatever their names, play no part. The text
+    column may also hold arrays, such as token ids, which come as lists.
     """
     ship_package(docs.sparkSession)
     arrow = to_arrow_schema(schema)

@@ -165,6 +165,15 @@ def test_pieces_match_the_library():
         assert tokens[a:b].tolist() == library.encode(text) and model.decode(tokens[a:b]) == text
 
 
+def test_stored_pieces_become_texts_again(docs, tmp_path):
+    path = f"{TOKENIZERS}/piece_bpe_32k.model"
+    sentence_pieces.encode_texts(docs, path).write.parquet(f"{tmp_path}/tokens")
+    texts = sentence_pieces.decode_texts(docs.sparkSession.read.parquet(f"{tmp_path}/tokens"), path)
+    assert by_id(texts) == {i: (t or "",) for i, t in corpus()}
+    none = docs.sparkSession.createDataFrame([(1, None)], "doc_id long, token_ids array<int>")
+    assert by_id(sentence_pieces.decode_texts(none, path)) == {1: ("",)}
+
+
 def test_rollup_follows_changes_once(spark, tmp_path):
     rollup = token_rollup.TokenRollup(spark, str(tmp_path), {"v": f"{TOKENIZERS}/byte_bpe_50k.tiktoken"})
     schema = "doc_id long, source string, lang string, text string, deleted boolean"
