@@ -53,12 +53,28 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return permutation_index.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
+def change_batches(docs: DataFrame) -> list[tuple[str, DataFrame]]:
+    """Named batches of changes that end at ``docs``.
+
+    A tenth of the documents arrives as drafts that are revised later, a tenth
+    is deleted and comes back, and a tenth arrives late. The batch with the
+    revisions and deletions comes twice, as after a failed job.
+    """
+    tenth = F.pmod(F.xxhash64("doc_id"), F.lit(10))
+    draft = F.when(tenth == 1, F.expr("left(text, char_length(text) div 2)")).otherwise(F.col("text"))
+    first = docs.where(tenth > 0).withColumn("text", draft).withColumn("deleted", F.lit(False))
+    changes = docs.where(tenth < 3).withColumn("deleted", tenth == 2)
+    back = docs.where(tenth == 2).withColumn("deleted", F.lit(False))
+    return [("first", first), ("changes", changes), ("changes", changes), ("back", back)]
+
+
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer, from a new rollup."""
+    """Documents and tokens by source, language and tokenizer, from a new rollup that follows batches of changes."""
     folder = os.environ["TOKENIZER_DIR"]
     versions = {name: f"{folder}/{name}.tiktoken" for name in ("byte_bpe_50k", "byte_bpe_multi_50k")}
     rollup = token_rollup.TokenRollup(spark, work_folder(spark, "token-rollup"), versions)
-    rollup.commit("documents", table(spark, data_dir, "documents").withColumn("deleted", F.lit(False)))
+    for name, changes in change_batches(table(spark, data_dir, "documents")):
+        rollup.commit(name, changes)
     return rollup.totals()
 
 

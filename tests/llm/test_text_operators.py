@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loanlens.llm import decontaminate, license_notices, line_dedup, parity_join, permutation_index, revisits, secret_parts, sentence_pieces, token_rollup, toxicity
+from loanlens.llm import decontaminate, license_notices, line_dedup, parity_join, permutation_index, queries, revisits, secret_parts, sentence_pieces, token_rollup, toxicity
 
 SCHEMA = "doc_id long, text string, keep string, block long"
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -184,6 +184,19 @@ def test_rollup_follows_changes_once(spark, tmp_path):
     assert sorted(map(tuple, rollup.totals().collect()), key=str) == [("t", "en", "v", 1, 4), (None, "en", "v", 1, 0)]
 
 
+def test_batches_of_changes_end_at_the_totals_of_the_table(docs, tmp_path):
+    versions = {"v": f"{TOKENIZERS}/byte_bpe_50k.tiktoken"}
+    docs = docs.select("doc_id", F.concat(F.lit("s"), F.col("doc_id") % 3).alias("source"), F.lit("en").alias("lang"), "text")
+    whole, followed = (token_rollup.TokenRollup(docs.sparkSession, f"{tmp_path}/{name}", versions) for name in ("whole", "followed"))
+    whole.commit("all", docs.withColumn("deleted", F.lit(False)))
+    batches = queries.change_batches(docs)
+    for name, changes in batches:
+        followed.commit(name, changes)
+    assert len(batches) > len(followed.committed()) == 3
+    assert docs.sparkSession.read.parquet(f"{tmp_path}/followed/ledger/changes").where("sign < 0").count() > 0
+    assert sorted(map(tuple, followed.totals().collect())) == sorted(map(tuple, whole.totals().collect()))
+
+
 def test_revisits(spark):
     schema = "record_id long, url string, captured_at string, kind string, status int, headers map<string,string>"
     rows = [
