@@ -79,13 +79,13 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", tex
 
 
 def hit_words(hits: DataFrame) -> DataFrame:
-    """Per document with hits: the sorted positions of hit words, and the sorted items.
+    """Per document with hits: the sorted positions of hit words, the sorted items, and the widest hit.
 
-    Both are bounded by the document's own length and the benchmark's size.
+    The first two are bounded by the document's own length and the benchmark's size.
     """
-    own = hits.groupBy("doc_id").agg(F.collect_set(F.struct("at", "width")).alias("places"), F.collect_set("items").alias("items"))
+    own = hits.groupBy("doc_id").agg(F.collect_set(F.struct("at", "width")).alias("places"), F.collect_set("items").alias("items"), F.max("width").alias("widest"))
     words = F.flatten(F.transform("places", lambda p: F.sequence(p["at"], p["at"] + p["width"] - 1)))
-    return own.select("doc_id", F.array_sort(F.array_distinct(words)).alias("hit"), F.array_sort(F.array_distinct(F.flatten("items"))).alias("found"))
+    return own.select("doc_id", F.array_sort(F.array_distinct(words)).alias("hit"), F.array_sort(F.array_distinct(F.flatten("items"))).alias("found"), "widest")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -108,16 +108,22 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, **options) -> Da
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, spans: bool = False, **options) -> DataFrame:
-    """``docs`` without contaminated documents, or with only their hit words cut out."""
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, spans: bool = False, least: int = 1, **options) -> DataFrame:
+    """``docs`` without contaminated documents, or with only their hit words cut out.
+
+    A document is dropped for a hit of at least ``least`` words. Shorter hits,
+    of items that may be common words, are cut out of it; with ``spans`` all are.
+    """
     id_col, text_col = options.get("id_col", "doc_id"), options.get("text_col", "text")
     found = hit_words(find_hits(docs, benchmark, **options))
     same = F.col(f"d.`{id_col}`") == F.col("h.doc_id")
-    if not spans:
+    if not spans and least <= 1:
         return docs.alias("d").join(found.select("doc_id").alias("h"), same, "left_anti")
     text = F.col(f"d.`{text_col}`")
     pieces = F.regexp_extract_all(text, F.lit(f"[{RAW_BREAKS}]*[^{RAW_BREAKS}]+"), F.lit(0))
     stay = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), F.col("h.hit"))
     cut = F.concat(F.array_join(F.transform(stay, lambda i: F.get(pieces, i)), ""), F.regexp_extract(text, f"[{RAW_BREAKS}]*$", 0))
     joined = docs.alias("d").join(found.alias("h"), same, "left")
+    if not spans:
+        joined = joined.where(F.coalesce("h.widest", F.lit(0)) < least)
     return joined.select([F.when(F.col("h.hit").isNull(), text).otherwise(cut).alias(c) if c == text_col else F.col(f"d.`{c}`") for c in docs.columns])

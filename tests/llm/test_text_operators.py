@@ -4,6 +4,7 @@ import os
 import random
 
 import brute
+import corpus_pipeline
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -60,6 +61,14 @@ def test_contamination(spark, docs):
     assert {r["doc_id"]: len(brute.words(r["text"])) for r in cut.collect()} == {d: v[0] - v[1] for d, v in want.items()}
 
 
+def test_short_benchmark_items_cost_words_and_not_documents(spark, tmp_path):
+    passage = "one two three four five six seven eight nine ten"
+    spark.createDataFrame([(1, passage), (2, "The")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = [(1, f"the {passage}"), (2, "Over the hill, the end."), (3, "clean"), (4, None), (None, "the")]
+    kept = corpus_pipeline.without_benchmark(spark, spark.createDataFrame(texts, "doc_id long, text string"), str(tmp_path))
+    assert by_id(kept) == {2: ("Over hill end.",), 3: ("clean",), 4: (None,), None: ("the",)}
+
+
 @pytest.mark.parametrize(("size", "percent", "chunk"), [(3, 90, 1_000_000), (5, 80, 100)])
 def test_near_duplicates(docs, monkeypatch, size, percent, chunk):
     monkeypatch.setattr(parity_join, "CHUNK", chunk)
