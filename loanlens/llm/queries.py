@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm import decontaminate, license_notices, line_dedup, parity_join, permutation_index, secret_parts, sentence_pieces, token_rollup, toxicity
+from loanlens.llm import decontaminate, fill_in_middle, license_notices, line_dedup, minhash, parity_join, permutation_index, secret_parts, sentence_pieces, token_alignment, token_rollup, toxicity
 from loanlens.llm.text import work_folder
 
 
@@ -81,3 +81,19 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece token ids of every document, checked by decoding them."""
     return sentence_pieces.encode_texts(table(spark, data_dir, "documents"), f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+
+
+def minhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs, and the one of each to keep."""
+    return minhash.deduplicate(table(spark, data_dir, "documents"), size=2, percent=80)
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fill-in-the-middle form, with digests of the output and of the text restored from it."""
+    return fill_in_middle.fill_in_middle(table(spark, data_dir, "documents"), with_text=False)
+
+
+def token_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document's byte-level tokens line up with its SentencePiece tokens."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokens(table(spark, data_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")[0]

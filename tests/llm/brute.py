@@ -88,3 +88,50 @@ def close_runs(text, wording, edits):
     blanks = [i for i, c in enumerate(text) if c == 32]
     runs = [(a + 1, b) for a in blanks for b in blanks if abs(b - a - 1 - len(wording)) <= edits]
     return [(a, b, d) for a, b in runs if (d := distance(text[a:b], wording)) <= edits]
+
+
+def infilling(doc_id, text):
+    """(units, form, prefix length, middle length, output) of one document."""
+    text = text or ""
+    units = re.findall(r"[A-Za-z]+|[^A-Za-z]", text, re.S)
+    digest = sha(f"1:{doc_id}")
+    h = [int(digest[i : i + 8], 16) for i in range(0, 32, 8)]
+    if not text or any(m in text for m in ("<P>", "<S>", "<M>")) or h[2] % 100 >= 90:
+        return len(units), "plain", None, None, text
+    a, b = sorted((h[0] % (len(units) + 1), h[1] % (len(units) + 1)))
+    prefix, middle, suffix = ("".join(part) for part in (units[:a], units[a:b], units[b:]))
+    if h[3] % 100 < 20:
+        return len(units), "spm", len(prefix), len(middle), f"<S>{suffix}<P>{prefix}<M>{middle}"
+    return len(units), "psm", len(prefix), len(middle), f"<P>{prefix}<S>{suffix}<M>{middle}"
+
+
+def alignments(docs, a_tokens, b_tokens):
+    """{doc_id: (tokens of A, of B, groups, links, best links, counts, digest)} for (doc_id, text) pairs.
+
+    The tokenizers are functions from a text to (id, bytes) pairs.
+    """
+    groups, links = {}, {}
+    for doc_id, text in docs:
+        a, b = (a_tokens(" " + text), b_tokens(text)) if text else ([], [])
+        raw = (" " + (text or "")).encode()
+        if b"".join(t for _, t in a) != raw or b"".join(t for _, t in b) != raw:
+            groups[doc_id], links[doc_id] = [], []
+            continue
+        spans = []
+        for side in (a, b):
+            ends = [sum(len(t) for _, t in side[: i + 1]) for i in range(len(side))]
+            spans.append([(i, e - len(t), e) for (i, t), e in zip(side, ends)])
+        common = [0, *sorted({e for *_, e in spans[0]} & {e for *_, e in spans[1]})]
+        groups[doc_id] = [tuple([i for i, s, e in side if x <= s and e <= y] for side in spans) for x, y in zip(common, common[1:])]
+        links[doc_id] = [(i, j) for i, s, e in spans[0] for j, t, f in spans[1] if s < f and t < e]
+    counts, best = {}, {}
+    for pair in (p for own in links.values() for p in own):
+        counts[pair] = counts.get(pair, 0) + 1
+    for (_, j), n in counts.items():
+        best[j] = max(n, best.get(j, 0))
+    out = {}
+    for doc_id, own in groups.items():
+        text = ";".join("|".join(",".join(map(str, side)) for side in group) for group in own)
+        found = links[doc_id]
+        out[doc_id] = (sum(len(a) for a, _ in own), sum(len(b) for _, b in own), len(own), len(found), sum(counts[p] == best[p[1]] for p in found), sum(counts[p] for p in found), sha(text) if own else "")
+    return out
