@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from loanlens import spec
 from loanlens.operators import challenger as CH
+from loanlens.operators import coalitions as CO
 from loanlens.operators import metrics as M
 from loanlens.operators import sampling as S
 from loanlens.operators.prepare import leakage_guard
@@ -28,6 +29,9 @@ from loanlens.sources import ledger
 from loanlens.sources.tables import write_table
 
 MEMBERS = 5
+#: Rows of each year that explained applications are compared with.
+BACKGROUND = 100
+ATTRIBUTION_COLUMNS = ("year", "app_id", "feature", "attribution", "base", "score")
 
 
 @dataclass(frozen=True)
@@ -162,6 +166,23 @@ def vocabulary_sizes(spark: SparkSession, paths: ChallengerPaths) -> dict[int, l
     return {y: [s.get(f, 0) for f in spec.CATEGORICAL_FEATURES] for y, s in sizes.items()}
 
 
+def explain_scores(spark: SparkSession, paths: ChallengerPaths, background: DataFrame) -> DataFrame:
+    """Shapley values of the ensemble's score for every test row.
+
+    ``background`` names the rows (``year``, ``app_id``) to compare with, a
+    bounded number per year.
+    """
+    design = spark.read.parquet(paths.design)
+    known: dict[int, list[list[float]]] = {}
+    # The few background rows of each year are sent to every task.
+    for r in design.join(F.broadcast(background), on=["year", "app_id"]).orderBy("year", "app_id").select("year", "x").collect():
+        known.setdefault(int(r["year"]), []).append(r["x"])
+    widths = {year: [1] * len(spec.BINNED_FEATURES) + sizes for year, sizes in vocabulary_sizes(spark, paths).items()}
+    params, dims, by_year = load_members(spark, paths.members)
+    test = design.where(F.col("split") == "test")
+    return CO.challenger_shapley(test, {year: np.array(rows) for year, rows in known.items()}, params, dims, by_year, spec.MODEL_FEATURES, widths)
+
+
 def baselines(sample_design: DataFrame, vocab_sizes: dict[int, list[int]]) -> dict[int, np.ndarray]:
     """Per-year reference input: median standardized numerics, modal categories.
 

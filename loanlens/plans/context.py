@@ -166,6 +166,15 @@ class Context:
     def challenger_scores(self) -> DataFrame:
         return self.read(self.challenger.scores).select("year", "app_id", "model", "split", "label", "score", "uncertainty")
 
+    def challenger_attributions(self) -> DataFrame:
+        """Shapley values of the challenger's score for every test row."""
+
+        def make() -> DataFrame:
+            first = self.sample().where(F.col("sample_rank") <= CJ.BACKGROUND).select("year", "app_id")
+            return CJ.explain_scores(self.spark, self.challenger, first)
+
+        return materialize(self.spark, f"{self.root}/challenger_shapley", make).select(*CJ.ATTRIBUTION_COLUMNS)
+
     def year_pairs(self) -> DataFrame:
         return self.table("year_pairs").select("comparison", F.col("year_a").cast("int"), F.col("year_b").cast("int"))
 

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from loanlens import spec
 from loanlens.functions.columns import parse_number
 from loanlens.operators import challenger as CH
+from loanlens.operators import comparators as CF
 from loanlens.operators import disparity as DS
 from loanlens.operators import drift as D
 from loanlens.operators import encoding as EN
@@ -84,6 +85,18 @@ def lender_disparity_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return DS.lender_disparity(ctx.model(), ctx.protected(), filings, ctx.table("lenders"), ctx.group_pairs())
 
 
+def comparative_file_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every denied minority applicant, the same lender's approved majority applicants with no better finances."""
+    ctx = Context(spark, data_dir)
+    filings = LD.latest_filing_lenders(ctx.legacy, ctx.modern)
+    return CF.comparable_files(ctx.model(), ctx.protected(), filings, ctx.group_pairs(), f"{ctx.root}/comparable_files")
+
+
+def challenger_shapley(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of the 15 features adds to the challenger's score of every test application."""
+    return Context(spark, data_dir).challenger_attributions()
+
+
 def label_break_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category labels that appear, vanish or jump in share when the layout changes."""
     return PR.label_breaks(Context(spark, data_dir).model())
