@@ -12,9 +12,11 @@ Groups of copies can be huge, so pairs are never listed within a group.
 Documents with equal sets are one node from the start. Members of a bucket of
 equal blocks stream past in order, each tied to the first, which gives families of
 look-alikes that hold every possible link. Popular passages tie many documents
-that are not alike, so families are split once more by their members' rarest
-n-grams, of which linked sets always share one. What is left is settled in
-groups of bounded size, which return just the links that join them up.
+that are not alike, so within families only documents that share one of their
+rarest n-grams are compared, as linked sets always do. They meet in the group of
+the first document that holds the n-gram. Groups overlap instead of growing into
+one, and large ones are settled in parts of bounded size, which return just the
+links that join them up.
 """
 
 from __future__ import annotations
@@ -230,9 +232,10 @@ def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def verified_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) within families of look-alikes, checked on the sets themselves.
+    """Links (a, b) within groups of look-alikes, checked on the sets themselves.
 
-    ``members`` has ``doc_id``, ``family`` and ``n_shingles``. A family is dealt
+    ``members`` has ``doc_id``, ``family`` and ``n_shingles``; a document may be
+    in several families. A family is dealt
     into chunks of bounded size, and each pair of its chunks is one group. Ids of
     members go to the sets while they are few, and past that both are shuffled.
     """
@@ -259,8 +262,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Documents link when ``100 * |A and B| >= percent * |A or B|``;
     ``component_id`` is the smallest id that links lead to. Texts without words
-    are alone. Rows without an id are left out, and rows that repeat an
-    id should repeat its text.
+    are alone. Rows without an id are left out. Every other row gives one row,
+    and rows that repeat an id should repeat its text.
     """
     spark = docs.sparkSession
     folder = work_folder(spark, "near-duplicates")
@@ -273,11 +276,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     families = sent_if_few(members_of(connected_components(tied(posts), f"{folder}/families")))
     sets = stored(shingle_sets(own.join(families, "doc_id", "left_semi"), size), f"{folder}/sets")
     rare = rarest_shingles(sets, percent).join(families, "doc_id").select("family", F.explode("shingles").alias("shingle"), F.col("doc_id").alias("b"))
-    alike = members_of(connected_components(tied(rare.select(F.xxhash64("family", "shingle").alias("block"), "b")), f"{folder}/alike"))
+    ties = stored(tied(rare.select(F.xxhash64("family", "shingle").alias("block"), "b")).distinct(), f"{folder}/alike")
+    alike = ties.select(F.col("a").alias("family"), F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     members = stored(made.select("doc_id", "n_shingles").join(alike, "doc_id"), f"{folder}/members")
     joined = connected_components(verified_links(members, sets, percent), f"{folder}/components")
 
-    grouped = made.select("doc_id", "n_shingles").join(copies.select("doc_id", "node"), "doc_id", "left").withColumn("node", F.coalesce("node", "doc_id"))
+    grouped = made.select("doc_id", "n_shingles").join(copies.groupBy("doc_id").agg(F.min("node").alias("node")), "doc_id", "left").withColumn("node", F.coalesce("node", "doc_id"))
     return grouped.join(joined, "node", "left").select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
 
 

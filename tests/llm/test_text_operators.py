@@ -75,6 +75,20 @@ def test_near_duplicates(docs, monkeypatch, size, percent, chunk):
     assert by_id(parity_join.near_duplicates(docs, size=size, percent=percent)) == brute.components(corpus(), size, percent)
 
 
+def test_near_duplicates_among_popular_passages(spark):
+    rng = random.Random(4)
+    passages = [[f"w{rng.randrange(500)}" for _ in range(30)] for _ in range(8)]
+    texts = []
+    for i in range(150):
+        words = sum(rng.sample(passages, 4), [f"own{i}"])
+        texts += [words, words[: -rng.randint(1, 30)]]
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    want = brute.components(rows, 5, 80)
+    assert 1 < len({c for _, c in want.values()}) < 300
+    found = parity_join.near_duplicates(spark.createDataFrame(rows + rows[:5] * 2, "doc_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == sorted((i, *want[i]) for i, _ in rows + rows[:5] * 2)
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert not line_dedup.line_report(none).collect()
