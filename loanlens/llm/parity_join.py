@@ -212,16 +212,18 @@ def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
     A set of n shares at least ``percent`` of its n-grams with a partner. With
     all sets in one common order, the first n - n * percent / 100 + 1 of each
     therefore meet. Any order gives that; rarest first keeps popular passages out.
+    Half of an n-gram's hash is enough to count it by, and takes less to shuffle.
     """
-    counts = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n")).where("n > 2")
+    halves = F.transform("shingles", lambda s: F.shiftright(s, 32).cast("int"))
+    counts = sets.select(F.explode(halves).alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n")).where("n > 2")
     top = counts.orderBy(F.desc("n"), "shingle").limit(MOST_POPULAR).toArrow().sort_by("shingle")
     popular, times = np.append(top["shingle"].to_numpy(), 0), np.append(top["n"].to_numpy(), 0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ends, flat = batch.column(1).offsets.to_numpy(), batch.column(1).values.to_numpy()
-            at = np.searchsorted(popular[:-1], flat)
-            seen = np.where(popular[at] == flat, times[at], 0)
+            at = np.searchsorted(popular[:-1], flat >> 32)
+            seen = np.where(popular[at] == flat >> 32, times[at], 0)
             kept = []
             for a, b in zip(ends, ends[1:]):
                 most = b - a - ((b - a) * percent + 99) // 100 + 1
