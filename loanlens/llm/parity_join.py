@@ -289,5 +289,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """``docs`` with only the first document of each component."""
-    found = near_duplicates(docs, id_col=id_col, **options).where(F.col("component_id") != F.col("doc_id"))
-    return docs.alias("d").join(found.select("doc_id").alias("f"), F.col(f"d.`{id_col}`") == F.col("f.doc_id"), "left_anti")
+    found = near_duplicates(docs, id_col=id_col, **options).where(F.col("component_id") != F.col("doc_id")).select(F.col("doc_id").alias("f")).distinct()
+    # While few documents go, their ids are sent to the texts instead of shuffling those.
+    extra = sent_if_few(stored(found, work_folder(docs.sparkSession, "extra-documents")))
+    return docs.alias("d").join(extra, F.col(f"d.`{id_col}`") == F.col("f"), "left_anti")
