@@ -71,7 +71,8 @@ def linked_parts(text: str, strong: list[tuple[str, int, int]], scope: int) -> l
     """Weak parts within ``scope`` characters of a part that completes them.
 
     A secret needs an identifier or an endpoint, an identifier needs a secret,
-    and an endpoint needs either. Long paths look like keys, so endpoints don't
+    and an endpoint needs a secret or an access key; a user name beside it is
+    no credential. Long paths look like keys, so endpoints don't
     complete a key within an endpoint's address. Parts that overlap a strong
     one are that one.
     """
@@ -95,6 +96,7 @@ def linked_parts(text: str, strong: list[tuple[str, int, int]], scope: int) -> l
     starts: dict[str, list[int]] = {"identifier": [], "secret": [], "endpoint": []}
     for kind, a, _ in sorted(strong + weak, key=lambda p: p[1]):
         starts[ROLES[kind]].append(a)
+    starts["access"] = sorted(a for kind, a, _ in strong if kind == "access")
 
     def near(role: str, a: int, b: int) -> bool:
         own = starts[role]
@@ -104,7 +106,7 @@ def linked_parts(text: str, strong: list[tuple[str, int, int]], scope: int) -> l
         if kind == "key":
             at = bisect_right(addresses, (a, len(text))) - 1
             return ("identifier",) if at >= 0 and a < addresses[at][1] else ("identifier", "endpoint")
-        return ("secret",) if kind == "user" else ("identifier", "secret")
+        return ("secret",) if kind == "user" else ("access", "secret")
 
     return [(kind, a, b) for kind, a, b in weak if any(near(role, a, b) for role in needs(kind, a))]
 

@@ -163,6 +163,22 @@ def test_keys_after_equals_signs_and_beside_endpoints():
     assert [kind for kind, _ in linked(f"https://example.org/{key} http://example.org")] == ["endpoint", "endpoint"]
 
 
+def test_addresses_beside_user_names_are_no_credentials():
+    text = "username: bobby wrote this, see https://example.org/blog"  # made up for the test
+    assert secret_parts.scan(text) == ([], [])
+    found = secret_parts.scan(f"AKIA{'A1' * 8} at https://example.org/blog")[1]  # made up for the test
+    assert [kind for kind, *_ in found] == ["endpoint"]
+
+
+def test_places_in_long_texts_of_notices():
+    known = tuple(license_notices.Notice.of(*n) for n in license_notices.NOTICES)
+    part = "É under the MIT license, under the MIT licence. "
+    n_words, base, found, _ = license_notices.scan(part * 500, known)
+    assert (n_words, [at for at, _ in base]) == (4500, [9 * i + 1 for i in range(500)])
+    once = license_notices.scan(part, known)[2]
+    assert found == [(label, a + i * len(part), b + i * len(part), e) for i in range(500) for label, a, b, e in once]
+
+
 def test_toxicity_learns_cues_and_reads_clauses(spark):
     plain = "la mo ti re sa ku no pe di fa".split()
     rng = random.Random(3)
