@@ -16,6 +16,7 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -141,20 +142,23 @@ def scan(raw: str, notices: tuple[Notice, ...]) -> tuple[int, list[tuple[int, st
     base = []
     for phrase, label in PHRASES.items():
         key = b" " + phrase.encode() + b" "
-        at = text.find(key)
+        at, last, word = text.find(key), 0, 0
         while at >= 0:
-            base.append((text.count(b" ", 0, at), label))
-            at = text.find(key, at + 1)
+            word += text.count(b" ", last, at)
+            base.append((word, label))
+            at, last = text.find(key, at + 1), at
     places = [(n, span) for n in notices for span in fuzzy_spans(text, n)]
     if not places:
         return len(words), base, [], float(bool(base))
     bounds = [m.span() for m in re.finditer(rb"\S+", folded)]
     encoded = raw.encode("utf-8", "replace")
+    # Counted once for all places: blanks of the folded text, and code points before each byte.
+    blanks = np.flatnonzero(np.frombuffer(text, np.uint8) == 32)
+    points = np.concatenate([[0], np.cumsum(np.frombuffer(encoded, np.uint8) & 0xC0 != 0x80)])
     found, score = [], float(bool(base))
     for n, (s, e, edits) in places:
-        first, last = text.count(b" ", 0, s) - 1, text.count(b" ", 0, e) - 1
-        start = len(encoded[: bounds[first][0]].decode())
-        found.append((n.label, start, start + len(encoded[bounds[first][0] : bounds[last][1]].decode()), edits))
+        first, last = np.searchsorted(blanks, [s, e]) - 1
+        found.append((n.label, int(points[bounds[first][0]]), int(points[bounds[last][1]]), edits))
         score = max(score, 1 - edits / len(n.wording))
     return len(words), base, sorted(found, key=lambda f: f[1:]), score
 
