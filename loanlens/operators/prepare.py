@@ -263,6 +263,10 @@ MODEL_COLUMNS = (
 PREPARED_COLUMNS = (*MODEL_COLUMNS, *spec.PROTECTED_COLUMNS)
 
 
+#: Made-up record ids hold the years since this one in seven bits.
+FIRST_ID_YEAR = 1990
+
+
 def dated(raw: DataFrame) -> DataFrame:
     """``raw`` with a null ``filed_at`` where the register has none."""
     return raw if "filed_at" in raw.columns else raw.withColumn("filed_at", F.lit(None).cast("timestamp_ntz"))
@@ -273,11 +277,12 @@ def latest_harmonized(legacy_raw: DataFrame, modern_raw: DataFrame, codebook: Da
 
     Nothing links the filings of a register without ``app_id``: each of its
     records counts and gets an id of its own, odd in the modern layout and even
-    in the legacy one. Write the result before reading it twice. Without
-    ``filed_at``, all filings count as equally late.
+    in the legacy one, with the year in its upper bits: years built apart share
+    no id. Write the result before reading it twice. Without ``filed_at``, all
+    filings count as equally late.
     """
     leg, mod = read_legacy(dated(legacy_raw), keep=["filed_at"]), read_modern(dated(modern_raw), keep=["filed_at"])
-    own_id = F.monotonically_increasing_id() * 2
+    own_id = F.shiftleft((F.col("year") - FIRST_ID_YEAR).cast("bigint"), 56) + F.monotonically_increasing_id() * 2
     leg = latest_legacy(leg) if "app_id" in legacy_raw.columns else leg.withColumn("app_id", own_id)
     mod = latest_modern(mod) if "app_id" in modern_raw.columns else mod.withColumn("app_id", own_id + 1)
     return harmonize_legacy(leg).unionByName(harmonize_modern(mod, codebook))

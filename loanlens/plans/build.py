@@ -87,7 +87,9 @@ def build_years(spark: SparkSession, legacy_raw: DataFrame, modern_raw: DataFram
     P.leakage_guard(model)
     write_partitioned(model, paths.model)
     write_partitioned(protected, paths.protected)
-    write_partitioned(row_funnel(harmonized, spark.read.parquet(paths.model).where(chosen)), paths.funnel)
+    # The schema is given because years without a complete row leave no file to take it from.
+    written = spark.read.schema(model.schema).parquet(paths.model).where(chosen)
+    write_partitioned(row_funnel(harmonized, written), paths.funnel)
     return {r["year"]: r["rows_after_dropna"] for r in spark.read.parquet(paths.funnel).where(chosen).collect()}
 
 

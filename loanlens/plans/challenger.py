@@ -79,7 +79,7 @@ def load_members(spark: SparkSession, path: str) -> tuple[dict[str, np.ndarray],
     return params, dims, by_year
 
 
-def challenger_job(
+def train_and_score(
     spark: SparkSession,
     modeled: DataFrame,
     out_root: str,
@@ -90,7 +90,6 @@ def challenger_job(
     """Fit encoders and members, write them and the scores of every row."""
     ship_package(spark)
     paths = ChallengerPaths(out_root)
-    started = ledger.now()
     leakage_guard(modeled)
     train = modeled.where(F.col("split") == "train")
     medians, scale, vocab = CH.challenger_encoders(train)
@@ -139,26 +138,46 @@ def challenger_job(
         "year", "app_id", F.lit("challenger").alias("model"), "split", "label", "score", "uncertainty"
     )
     write_table(out, paths.scores, ["year"])
+    return paths
+
+
+def setting_values(config: CH.NetConfig, settings: CH.TrainSettings, members: int = MEMBERS) -> dict[str, object]:
+    """The training settings as the ledger keeps them."""
+    return {
+        "members": members, "hidden": config.hidden, "lr": config.lr, "weight_decay": config.weight_decay,
+        "steps_per_round": settings.steps_per_round, "max_rounds": settings.max_rounds, "patience": settings.patience,
+    }
 
-    scores = spark.read.parquet(paths.scores)
-    report = M.auc_gini(scores.where(F.col("split") == "test")).collect()
-    finished = ledger.now()
+
+def challenger_job(
+    spark: SparkSession,
+    modeled: DataFrame,
+    out_root: str,
+    config: CH.NetConfig = CH.NetConfig(),
+    settings: CH.TrainSettings = CH.TrainSettings(),
+    members: int = MEMBERS,
+) -> ChallengerPaths:
+    """Train and score every year, and record its settings and test AUC in the job's ledger."""
+    started = ledger.now()
+    paths = train_and_score(spark, modeled, out_root, config, settings, members)
+    report = M.auc_gini(spark.read.parquet(paths.scores).where(F.col("split") == "test")).collect()
+    finished, params = ledger.now(), setting_values(config, settings, members)
     ledger.record_runs(
         spark,
         paths.ledger,
-        [
-            ledger.run_row(
-                "challenger", int(r["year"]), "ok", started, finished,
-                params={"members": members, "hidden": config.hidden, "lr": config.lr, "weight_decay": config.weight_decay,
-                        "steps_per_round": settings.steps_per_round, "max_rounds": settings.max_rounds, "patience": settings.patience},
-                metrics={"auc": r["auc"]},
-            )
-            for r in report
-        ],
+        [ledger.run_row("challenger", int(r["year"]), "ok", started, finished, params=params, metrics={"auc": r["auc"]}) for r in report],
     )
     return paths
 
 
+def explain_sample(spark: SparkSession, paths: ChallengerPaths, sample: DataFrame) -> DataFrame:
+    """Integrated gradients of the ensemble for the rows (``year``, ``app_id``) of ``sample``."""
+    members, dims, by_year = load_members(spark, paths.members)
+    sizes = vocabulary_sizes(spark, paths)
+    rows = spark.read.parquet(paths.design).join(sample.select("year", "app_id"), on=["year", "app_id"], how="left_semi")
+    return CH.integrated_gradients(rows, members, dims, by_year, baselines(rows, sizes), {y: CH.feature_slices(s) for y, s in sizes.items()})
+
+
 def vocabulary_sizes(spark: SparkSession, paths: ChallengerPaths) -> dict[int, list[int]]:
     sizes: dict[int, dict[str, int]] = {}
     for r in spark.read.parquet(paths.vocab).groupBy("year", "feature").agg(F.count(F.lit(1)).alias("n")).collect():

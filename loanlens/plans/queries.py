@@ -7,6 +7,8 @@ collecting it. They are the entry points a scheduler or notebook calls.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,11 +29,14 @@ from loanlens.operators import prepare as P
 from loanlens.operators import profile as PR
 from loanlens.operators import sampling as S
 from loanlens.plans import audit as AU
+from loanlens.plans import backtest as BT
 from loanlens.plans import challenger as CJ
 from loanlens.plans import roundtrip as RT
 from loanlens.plans import search as HP
 from loanlens.plans import evaluation as EV
+from loanlens.plans import full_audit as FA
 from loanlens.plans import scorecard as SC
+from loanlens.plans import stages as ST
 from loanlens.plans.context import Context, materialize
 from loanlens.sources import ledger
 from loanlens.sources import registers as R
@@ -650,6 +655,14 @@ def scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ctx.scorecard_scores().select(F.col("year").cast("int"), "app_id", "split", "label", "score")
 
 
+def scorecard_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each year's saved scorecard ranks and rates the test rows of every later year."""
+    ctx = Context(spark, data_dir)
+    params, coefs, platt = (ctx.read(p) for p in (ctx.scorecard.woe_parameters, ctx.scorecard.coefficients_all, ctx.scorecard.calibrator))
+    scores = materialize(spark, f"{ctx.scorecard.root}/later_scores", lambda: BT.later_scores(ctx.modeled(), params, coefs, platt), partition_by=())
+    return BT.scorecard_backtest(scores)
+
+
 def iv_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later year's top features by IV beside the earlier year's IV."""
     ctx = Context(spark, data_dir)
@@ -768,21 +781,7 @@ def metric_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
 def _challenger_attributions(ctx: Context) -> DataFrame:
     """Integrated gradients of the challenger on the capped explanation sample."""
     paths = ctx.challenger
-
-    def make() -> DataFrame:
-        params, dims, by_year = CJ.load_members(spark_of(ctx), paths.members)
-        sizes = CJ.vocabulary_sizes(spark_of(ctx), paths)
-        design = ctx.read(paths.design)
-        sample = design.join(ctx.sample().select("year", "app_id"), on=["year", "app_id"], how="left_semi")
-        base = CJ.baselines(sample, sizes)
-        slices = {y: CH.feature_slices(s) for y, s in sizes.items()}
-        return CH.integrated_gradients(sample, params, dims, by_year, base, slices)
-
-    return materialize(ctx.spark, f"{paths.root}/attributions", make, partition_by=())
-
-
-def spark_of(ctx: Context) -> SparkSession:
-    return ctx.spark
+    return materialize(ctx.spark, f"{paths.root}/attributions", lambda: CJ.explain_sample(ctx.spark, paths, ctx.sample()), partition_by=())
 
 
 def explanation_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -822,6 +821,14 @@ def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return HP.search(spark, ctx.read(paths.design), f"{paths.root}/search", trials=20)
 
 
+def full_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stage of the audit for every year, in a new folder; returns each pair's latest ledger entry."""
+    ctx = Context(spark, data_dir)
+    store = ST.StageStore(spark, f"{ctx.root}/audits/{secrets.token_hex(8)}")
+    FA.run_audit(store, ctx.legacy, ctx.modern, ctx.codebook, ctx.table("feature_labels"), ctx.year_pairs(), ctx.group_pairs())
+    return FA.audit_report(store)
+
+
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload stored encoders and models, rescore, and compare with stored scores."""
     ctx = Context(spark, data_dir)

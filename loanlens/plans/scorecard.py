@@ -85,10 +85,9 @@ def raw_scores(design_rows: DataFrame, coefs: DataFrame) -> DataFrame:
     return j.withColumn("raw_score", sigmoid(z)).drop("_beta")
 
 
-def scorecard_job(spark: SparkSession, modeled: DataFrame, out_root: str, l2: float = L2, iv_cut: float = 0.02) -> ScorecardPaths:
-    """Fit and score; writes bins, WOE, selection, coefficients, calibrator and scores."""
+def fit_and_score(spark: SparkSession, modeled: DataFrame, out_root: str, l2: float = L2, iv_cut: float = 0.02) -> ScorecardPaths:
+    """Write bins, WOE, selection, coefficients, calibrator and scores of every year."""
     paths = ScorecardPaths(out_root)
-    started = ledger.now()
     leakage_guard(modeled)
     train = modeled.where(F.col("split") == "train")
 
@@ -124,9 +123,20 @@ def scorecard_job(spark: SparkSession, modeled: DataFrame, out_root: str, l2: fl
         "year", "app_id", "model", "split", "label", F.col("calibrated").alias("score"), F.col("score").alias("raw_score")
     )
     write_table(calibrated, paths.scores, ["year"])
+    return paths
+
 
-    scores = spark.read.parquet(paths.scores)
-    test = scores.where(F.col("split") == "test")
+def score_stored(rows: DataFrame, params: DataFrame, coefs: DataFrame, platt: DataFrame) -> DataFrame:
+    """``rows`` with the calibrated ``score`` of the stored scorecard of their ``year``."""
+    raw = raw_scores(design(EN.woe_columns(rows, params)), coefs).drop("_x").withColumnRenamed("raw_score", "score")
+    return MD.calibrate(raw.withColumn("model", F.lit("scorecard")), platt).drop("score", "model").withColumnRenamed("calibrated", "score")
+
+
+def scorecard_job(spark: SparkSession, modeled: DataFrame, out_root: str, l2: float = L2, iv_cut: float = 0.02) -> ScorecardPaths:
+    """Fit and score every year, and record its test metrics in the job's ledger."""
+    started = ledger.now()
+    paths = fit_and_score(spark, modeled, out_root, l2, iv_cut)
+    test = spark.read.parquet(paths.scores).where(F.col("split") == "test")
     report = M.auc_gini(test).join(M.ks_statistic(test), on=["year", "model"]).collect()
     finished = ledger.now()
     ledger.record_runs(

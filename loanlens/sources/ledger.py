@@ -56,6 +56,11 @@ def _latest(runs: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def latest_entries(runs: DataFrame) -> DataFrame:
+    """The most recent entry of each (stage, year), whatever its status."""
+    return _latest(runs, ["stage", "year"])
+
+
 def latest_runs(runs: DataFrame) -> DataFrame:
     """Latest ``ok`` run per (stage, year), one row per metric entry.
 
@@ -63,7 +68,7 @@ def latest_runs(runs: DataFrame) -> DataFrame:
     metric names give repeated rows.
     """
     ok = runs.where(F.col("status") == "ok")
-    latest = _latest(ok, ["stage", "year"])
+    latest = latest_entries(ok)
     exploded = latest.select(
         "stage", "year", "run_id", "started_at", "rows_out", F.explode_outer("metrics").alias("_m")
     )

@@ -9,6 +9,7 @@ columns are ignored.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,19 +26,31 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def find_register_files(spark: SparkSession, folder: str) -> dict[int, list[str]]:
+    """The files or folders named ``year_<Y>*`` right below ``folder``, by year."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/year_*")
+    found: dict[int, list[str]] = {}
+    for status in path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []:
+        year = re.match(r"year_(\d{4})(?!\d)", status.getPath().getName())
+        if year:
+            found.setdefault(int(year[1]), []).append(status.getPath().toString())
+    return found
+
+
 def read_register_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Yearly CSV files or folders (``year_<Y>.csv``) as all-text columns plus ``year``.
 
     Every column is read as a string (no inference: a partial schema binds by
     position), and the filing year comes from the name under which Spark lists
     the path. Headers may differ between paths: columns are matched by name,
-    and one that a path lacks is null there.
+    and one that a path lacks is null there. An empty field is null; all other
+    text stays as it is.
     """
     out = None
     for path in [paths] if isinstance(paths, str) else paths:
         raw = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
         year = F.regexp_extract(F.col("_metadata.file_path"), r"year_(\d{4})", 1).cast("int")
-        part = raw.withColumn("year", year)
+        part = raw.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in raw.columns if c != "year"], year.alias("year"))
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     return out
 
