@@ -3,8 +3,8 @@
 A single rude word says little: it may be denied ("not stupid"), reported
 ("he called her stupid") or aimed at someone ("you are stupid"). The grammar
 reads a clause word by word through five small transducers, composed into one
-automaton: insults and threats carry weight, and targets, negation and
-reported speech change the class of clause that comes out. Clauses are scored,
+automaton (``clause_grammar``): insults and threats carry weight, and targets,
+negation and reported speech change the class of clause that comes out. Clauses are scored,
 not words, and a document's score is the chance that at least one of its
 matched clauses is toxic.
 
@@ -26,30 +26,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loanlens.llm.clause_grammar import INSULT, NEGATION, OFFENCE, REPORT, TARGET, THREAT, best_reading
 from loanlens.llm.text import map_texts, slices, stored, words_of, work_folder
 from loanlens.session import ship_package
 
 #: Most labelled documents of each class that a fit reads.
 SAMPLE_PER_CLASS = 8000
-#: Most cues that a model keeps.
+#: Most cues that a fit weighs. Each toxic text of the sample then keeps one at most.
 MAX_CUES = 20_000
 #: Lengths of word beginnings that can be cues.
 STEMS = range(3, 9)
 #: Least chance of a toxic text behind a cue.
 LEAST_PRECISION = 0.9
-#: Words after a negation that it reaches.
-NEGATION_REACH = 3
 
 #: Insults known before any label is seen.
 INSULTS = frozenset("idiot moron imbecile stupid loser scum trash worthless pathetic disgusting clown dummkopf arschloch connard imbécile idiota estúpido".encode().split())
 THREATS = frozenset("kill murder shoot stab strangle umbringen ermorden assassiner égorger matar asesinar".encode().split())
 TARGETS = frozenset("you your yours they them she he him her people dich dir du ihr euch toi vous eux tú ustedes ellos ellas".encode().split())
-NEGATIONS = frozenset("not never no isn't nobody nicht kein keine niemals pas jamais aucun nunca jamás tampoco".encode().split())
+NEGATIONS = frozenset("not never no cannot nobody nicht kein keine niemals pas jamais aucun nunca jamás tampoco".encode().split())
 REPORTS = frozenset("said says called calls wrote quoted alleged sagte schrieb nannte dit écrit appelé dijo escribió llamó".encode().split())
+#: The marks of these words.
+KNOWN: dict[bytes, int] = {}
+for _mark, _words in ((THREAT, THREATS), (TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, REPORTS)):
+    for _word in _words:
+        KNOWN[_word] = KNOWN.get(_word, 0) | _mark
+#: The end of "isn't" or "don\u2019t", which would otherwise fall apart into other words.
+CONTRACTED = re.compile("n['\u2019]t\\b", re.IGNORECASE)
 CLAUSE = re.compile(r"[.,;:!?\n()\"]+")
 
 #: Trust in a clause of each class before any label is seen: toxic and clean texts.
-PRIOR = {"insult": (2, 1), "insult_at": (4, 1), "insult_denied": (1, 2), "insult_reported": (1, 1), "threat_at": (3, 1), "threat_denied": (1, 3), "threat_reported": (1, 2)}
+PRIOR = {"insult": (1, 1), "insult_at": (4, 1), "insult_denied": (1, 2), "insult_reported": (1, 1), "threat_at": (3, 1), "threat_denied": (1, 3), "threat_reported": (1, 2)}
 
 SCHEMA = T.StructType(
     [T.StructField("doc_id", T.LongType()), T.StructField("score", T.DoubleType()), T.StructField("predicted", T.IntegerType()), T.StructField("n_clauses", T.IntegerType())]
@@ -80,23 +86,18 @@ class Grammar:
         if not any(map(self.weight, words)) and THREATS.isdisjoint(words):
             return
         for clause in CLAUSE.split(text):
-            if match := self.read(words_of(clause)):
+            if match := self.read(words_of(CONTRACTED.sub(" not", clause))):
                 yield match
 
     def read(self, clause: list[bytes]) -> tuple[str, float] | None:
-        """The composed automaton: state is what has been met so far."""
-        offence, weight, denied, aimed, reported, negated = None, 0.0, False, False, False, 0
+        """Class and weight of the clause's likeliest reading, if it holds an offence."""
+        words = []
         for word in clause:
-            own = self.weight(word)
-            if own > weight or word in THREATS and offence is None:
-                offence, weight, denied = ("insult", own, negated > 0) if own else ("threat", 1.0, negated > 0)
-            aimed |= word in TARGETS
-            reported |= word in REPORTS
-            negated = NEGATION_REACH if word in NEGATIONS else negated - 1
-        if offence is None or offence == "threat" and not aimed:
-            return None
-        ending = "_denied" if denied else "_reported" if reported else "_at" if aimed else ""
-        return offence + ending, weight
+            weight = self.weight(word)
+            marks = KNOWN.get(word, 0) | (INSULT if weight else 0)
+            # A threat that is no cue, too, counts in full.
+            words.append((marks, weight or 1.0))
+        return best_reading(words, self.trust) if any(marks & OFFENCE for marks, _ in words) else None
 
     def score(self, text: str) -> tuple[float, int]:
         """Chance that a clause of ``text`` is toxic, and the number of matched clauses."""
