@@ -3,10 +3,11 @@
 Each member is a one-hidden-layer network with a linear skip path,
 ``f(x) = w2 . tanh(W1 x + b1) + v . x + b2``, on standardized numerics and
 one-hot categories, trained on its own stratified bag. All members of all
-years train together, one Spark job a round: a bag is dealt into parts of
-bounded size, each part takes a few Adam steps from the member's common state,
-and the states of its parts are averaged by their rows. The Spark driver only
-keeps parameter-sized vectors.
+years train together by damped Gauss-Newton steps, one Spark job a round: a bag
+is dealt into parts of bounded size, each part sums the loss, its gradient and
+its curvature over its rows, and the steps follow from the sums of all parts. A
+network therefore doesn't depend on how its rows are dealt. The Spark driver
+only keeps parameter-sized vectors.
 Validation AUC is measured every round with the score ladder, and each
 member keeps its parameters from the round with the strictly best AUC,
 stopping after ``patience`` rounds without gain.
@@ -14,7 +15,7 @@ stopping after ``patience`` rounds without gain.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,18 +31,17 @@ from loanlens.operators import metrics as M
 
 @dataclass(frozen=True)
 class NetConfig:
-    """Shape and training settings of one network."""
+    """Shape and training settings of one network; ``damping`` shortens its first step."""
 
-    hidden: int = 8
-    lr: float = 0.02
+    hidden: int = 4
+    damping: float = 1e-2
     weight_decay: float = 1e-3
     seed: int = spec.SEED
 
 
 @dataclass(frozen=True)
 class TrainSettings:
-    steps_per_round: int = 24
-    max_rounds: int = 100
+    max_rounds: int = 25
     patience: int = 10
 
 
@@ -99,6 +99,20 @@ def gradient_sums(p: dict[str, np.ndarray], X: np.ndarray, y: np.ndarray) -> tup
     return loss, np.concatenate([g_W1.ravel(), g_b1, g_w2, g_v, g_b2])
 
 
+def curvature_sums(p: dict[str, np.ndarray], X: np.ndarray, rows: int = 2048) -> np.ndarray:
+    """Gauss-Newton curvature of the summed log loss, a few rows at a time."""
+    total = 0.0
+    for i in range(0, len(X), rows):
+        x = X[i : i + rows]
+        a = np.tanh(x @ p["W1"] + p["b1"])
+        q = probability(p, x)
+        inner = (1 - a * a) * p["w2"]
+        outer = (x[:, :, None] * inner[:, None, :]).reshape(len(x), -1)
+        slopes = np.hstack([outer, inner, a, x, np.ones((len(x), 1))]) * np.sqrt(q * (1 - q))[:, None]
+        total = total + slopes.T @ slopes
+    return total
+
+
 def input_gradient(p: dict[str, np.ndarray], X: np.ndarray) -> np.ndarray:
     """d probability / d x for each row."""
     a = np.tanh(X @ p["W1"] + p["b1"])
@@ -151,42 +165,94 @@ def feature_slices(vocab_sizes: Sequence[int]) -> list[tuple[str, int, int]]:
 # ------------------------------------------------------------------ training
 
 
-#: Rows of a member's bag that one task trains on.
-PART_ROWS = 50_000
+#: Rows of a bag that one task sums, and partial sums that one task adds up.
+PART_ROWS, PART_SUMS = 50_000, 64
+#: Damping levels of a step, from bold to careful.
+DAMPING = 10.0 ** np.arange(-4, 4)
 
-_PARTIAL_SCHEMA = T.StructType([T.StructField("gid", T.StringType()), T.StructField("vec", T.ArrayType(T.DoubleType()))])
+_SUMS_SCHEMA = T.StructType(
+    [T.StructField("gid", T.StringType()), T.StructField("part", T.LongType()), T.StructField("sums", T.ArrayType(T.DoubleType()))]
+)
+_STEPS_SCHEMA = T.StructType(
+    [T.StructField("gid", T.StringType()), T.StructField("loss", T.DoubleType()), T.StructField("steps", T.ArrayType(T.DoubleType()))]
+)
 _PRED_SCHEMA = T.StructType(
     [T.StructField("gid", T.StringType()), T.StructField("label", T.IntegerType()), T.StructField("score", T.DoubleType())]
 )
 
 
-def adam_steps(state: np.ndarray, X: np.ndarray, y: np.ndarray, shape: tuple[int, int], cfg: NetConfig, done: int, steps: int) -> np.ndarray:
-    """``state`` (parameters and both Adam moments, one row each) after more steps on all rows."""
-    p, m1, m2 = np.array(state, dtype=float)
-    weights = {k: np.full_like(v, k not in ("b1", "b2")) for k, v in unflatten(p, *shape).items()}
-    decay = cfg.weight_decay * flatten(weights)
-    for t in range(done + 1, done + steps + 1):
-        grad = gradient_sums(unflatten(p, *shape), X, y)[1] / len(y) + decay * p
-        m1 = 0.9 * m1 + 0.1 * grad
-        m2 = 0.999 * m2 + 0.001 * grad * grad
-        p = p - cfg.lr * (m1 / (1 - 0.9**t)) / (np.sqrt(m2 / (1 - 0.999**t)) + 1e-8)
-    return np.stack([p, m1, m2])
+@dataclass
+class Progress:
+    """Where the training of one network stands: its parameters, the steps it can take next and its best round."""
 
+    params: np.ndarray
+    level: int
+    loss: float = np.inf
+    steps: np.ndarray | None = None
+    auc: float = 0.5
+    best: np.ndarray | None = None
+    best_auc: float = -np.inf
+    best_round: int = 0
 
-def train_round(
-    parts: DataFrame, states: dict[str, np.ndarray], shapes: dict[str, tuple[int, int]], configs: dict[str, NetConfig], done: int, steps: int
-) -> dict[str, np.ndarray]:
-    """Every member's state after one round: the mean over its parts, weighted by rows."""
+    def next_point(self) -> np.ndarray:
+        return self.params if self.steps is None else self.params + self.steps[self.level]
+
+    def judge(self, loss: float, steps: np.ndarray) -> bool:
+        """Take the next point if its loss is lower, else be more careful from the old one."""
+        if not loss < self.loss:
+            self.level = min(self.level + 1, len(DAMPING) - 1)
+            return False
+        self.params, self.level = self.next_point(), self.level if self.steps is None else max(self.level - 1, 0)
+        self.loss, self.steps = loss, steps
+        return True
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+
+def damped_steps(sums: np.ndarray, p: np.ndarray, shape: tuple[int, int], decay: float) -> tuple[float, np.ndarray]:
+    """Penalized mean loss at ``p`` and the step from there for each damping level.
+
+    ``sums`` holds the rows, their loss, gradient and upper half of the curvature.
+    """
+    k = len(p)
+    penalty = decay * flatten({name: np.full_like(v, name not in ("b1", "b2")) for name, v in unflatten(p, *shape).items()})
+    half = np.zeros((k, k))
+    half[np.triu_indices(k)] = sums[k + 2 :] / sums[0]
+    sizes, axes = np.linalg.eigh(half + np.triu(half, 1).T + np.diag(penalty))
+    slope = axes.T @ (sums[2 : k + 2] / sums[0] + penalty * p)
+    steps = -(slope / (np.maximum(sizes, 0) + DAMPING[:, None])) @ axes.T
+    return float(sums[1] / sums[0] + (penalty * p * p).sum() / 2), steps
+
+
+def train_round(
+    parts: DataFrame, n_parts: int, points: dict[str, np.ndarray], shapes: dict[str, tuple[int, int]], configs: dict[str, NetConfig], bag_of: dict[str, str]
+) -> dict[str, tuple[float, np.ndarray]]:
+    """Loss and next steps of every network at its point, from sums over all rows of its bag."""
+    readers: dict[str, list[str]] = {}
+    for gid in points:
+        readers.setdefault(bag_of[gid], []).append(gid)
+
+    def summed(pdf: pd.DataFrame) -> pd.DataFrame:
+        X, y = np.vstack(pdf["x"].to_numpy()), pdf["label"].to_numpy(dtype=float)
+        gids, found = readers[pdf["gid"].iloc[0]], []
+        for gid in gids:
+            p = unflatten(points[gid], *shapes[gid])
+            loss, gradient = gradient_sums(p, X, y)
+            found.append(np.concatenate([[len(y), loss], gradient, curvature_sums(p, X)[np.triu_indices(len(gradient))]]))
+        return pd.DataFrame({"gid": gids, "part": pdf["part"].iloc[0], "sums": found})
+
+    def added(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"gid": pdf["gid"].iloc[:1], "part": pdf["part"].iloc[:1] // PART_SUMS, "sums": [sum(pdf["sums"])]})
+
+    def solved(pdf: pd.DataFrame) -> pd.DataFrame:
         gid = pdf["gid"].iloc[0]
-        after = adam_steps(states[gid], np.vstack(pdf["x"].to_numpy()), pdf["label"].to_numpy(dtype=float), shapes[gid], configs[gid], done, steps)
-        return pd.DataFrame({"gid": [gid], "vec": [np.concatenate([[len(pdf)], len(pdf) * after.ravel()]).tolist()]})
+        loss, steps = damped_steps(sum(pdf["sums"]), points[gid], shapes[gid], configs[gid].weight_decay)
+        return pd.DataFrame({"gid": [gid], "loss": [loss], "steps": [steps.ravel()]})
 
-    trained = parts.where(F.col("gid").isin(list(states))).groupBy("gid", "part").applyInPandas(run, _PARTIAL_SCHEMA)
-    sums = trained.select("gid", F.posexplode("vec")).groupBy("gid", "pos").agg(F.sum("col").alias("v"))
-    found = sums.groupBy("gid").agg(F.array_sort(F.collect_list(F.struct("pos", "v")))["v"].alias("vec")).collect()
-    return {r["gid"]: (np.asarray(r["vec"][1:]) / r["vec"][0]).reshape(3, -1) for r in found}
+    sums = parts.where(F.col("gid").isin(list(readers))).groupBy("gid", "part").applyInPandas(summed, _SUMS_SCHEMA)
+    while n_parts > PART_SUMS:
+        sums = sums.groupBy("gid", F.floor(F.col("part") / PART_SUMS)).applyInPandas(added, _SUMS_SCHEMA)
+        n_parts = -(-n_parts // PART_SUMS)
+    found = sums.groupBy("gid").applyInPandas(solved, _STEPS_SCHEMA).collect()
+    return {r["gid"]: (r["loss"], np.reshape(r["steps"], (len(DAMPING), -1))) for r in found}
 
 
 def dealt_parts(bags: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
@@ -227,44 +293,47 @@ def train_networks(
     route: dict[str, list[str]],
     key: str = "year",
     settings: TrainSettings = TrainSettings(),
+    bag_of: dict[str, str] | None = None,
+    keep: Callable[[int, dict[str, float]], set[str]] | None = None,
+    part_rows: int = PART_ROWS,
 ) -> tuple[dict[str, np.ndarray], list[tuple[str, int, float]]]:
     """Train every network together; return best parameters and the AUC history.
 
     ``bags`` holds (gid, x, label) training rows, ``validation`` holds
     (key, x, label) rows scored by the networks listed in ``route[key]``.
-    History rows are (gid, round, validation AUC).
+    History rows are (gid, round, validation AUC). Networks that share a bag
+    name it in ``bag_of``. ``keep`` gets the round and each network's best AUC
+    so far, and names the networks that go on.
     """
     shapes = {g: (dims[g], configs[g].hidden) for g in configs}
-    params = {g: flatten(init_params(dims[g], configs[g])) for g in configs}
-    states = {g: np.stack([p, np.zeros_like(p), np.zeros_like(p)]) for g, p in params.items()}
-    best = {g: (None, -np.inf, 0) for g in configs}
+    bag_of = bag_of or {g: g for g in configs}
+    nets = {g: Progress(flatten(init_params(dims[g], c)), int(np.abs(np.log(DAMPING / c.damping)).argmin())) for g, c in configs.items()}
     history: list[tuple[str, int, float]] = []
     active = set(configs)
-    bags = dealt_parts(bags).persist()
+    bags = dealt_parts(bags, part_rows).persist()
     validation = validation.persist()
     try:
+        n_parts = (bags.agg(F.max("part")).first()[0] or 0) + 1
         for rnd in range(1, settings.max_rounds + 1):
             if not active:
                 break
-            done = (rnd - 1) * settings.steps_per_round
-            states.update(train_round(bags, {g: states[g] for g in active}, shapes, configs, done, settings.steps_per_round))
-            params = {g: state[0] for g, state in states.items()}
-            preds = predict_members(validation, {g: params[g] for g in active}, shapes, route, key)
-            aucs = {r["gid"]: r["auc"] for r in M.auc_gini(preds, by=["gid"]).collect()}
-            stopped = set()
-            for g in active:
-                auc = aucs.get(g)
-                auc = 0.5 if auc is None else float(auc)
-                history.append((g, rnd, auc))
-                if auc > best[g][1]:
-                    best[g] = (params[g].copy(), auc, rnd)
-                if rnd - best[g][2] >= settings.patience:
-                    stopped.add(g)
-            active -= stopped
+            found = train_round(bags, n_parts, {g: nets[g].next_point() for g in sorted(active)}, shapes, configs, bag_of)
+            moved = {g: nets[g].params for g, (loss, steps) in found.items() if nets[g].judge(loss, steps)}
+            if moved:
+                for r in M.auc_gini(predict_members(validation, moved, shapes, route, key), by=["gid"]).collect():
+                    nets[r["gid"]].auc = 0.5 if r["auc"] is None else float(r["auc"])
+            for g in sorted(active):
+                net = nets[g]
+                history.append((g, rnd, net.auc))
+                if net.auc > net.best_auc:
+                    net.best, net.best_auc, net.best_round = net.params, net.auc, rnd
+            active = {g for g in active if rnd - nets[g].best_round < settings.patience}
+            if keep:
+                active &= keep(rnd, {g: net.best_auc for g, net in nets.items()})
     finally:
         bags.unpersist()
         validation.unpersist()
-    return {g: (b[0] if b[0] is not None else params[g]) for g, b in best.items()}, history
+    return {g: net.params if net.best is None else net.best for g, net in nets.items()}, history
 
 
 # ------------------------------------------------------------------ early stopping and ensembling

@@ -49,7 +49,7 @@ _MEMBER_SCHEMA = T.StructType(
         T.StructField("d", T.IntegerType()),
         T.StructField("hidden", T.IntegerType()),
         T.StructField("seed", T.IntegerType()),
-        T.StructField("lr", T.DoubleType()),
+        T.StructField("damping", T.DoubleType()),
         T.StructField("weight_decay", T.DoubleType()),
         T.StructField("params", T.ArrayType(T.DoubleType())),
     ]
@@ -117,7 +117,7 @@ def train_and_score(
     for year, d in widths.items():
         for m in range(1, members + 1):
             g = _gid(year, m)
-            configs[g] = CH.NetConfig(config.hidden, config.lr, config.weight_decay, spec.SEED + year + m)
+            configs[g] = CH.NetConfig(config.hidden, config.damping, config.weight_decay, spec.SEED + year + m)
             dims[g] = d
             route.setdefault(str(year), []).append(g)
     validation = design.where(F.col("validation")).select("year", "x", "label")
@@ -127,7 +127,7 @@ def train_and_score(
     for g, vec in best.items():
         year, m = (int(v) for v in g.split("|"))
         cfg = configs[g]
-        member_rows.append((year, m, dims[g], cfg.hidden, cfg.seed, cfg.lr, cfg.weight_decay, [float(v) for v in vec]))
+        member_rows.append((year, m, dims[g], cfg.hidden, cfg.seed, cfg.damping, cfg.weight_decay, [float(v) for v in vec]))
     write_table(spark.createDataFrame(member_rows, _MEMBER_SCHEMA), paths.members)
     hist_rows = [(int(g.split("|")[0]), int(g.split("|")[1]), r, float(a)) for g, r, a in history]
     write_table(spark.createDataFrame(hist_rows, _HISTORY_SCHEMA), paths.history)
@@ -144,8 +144,8 @@ def train_and_score(
 def setting_values(config: CH.NetConfig, settings: CH.TrainSettings, members: int = MEMBERS) -> dict[str, object]:
     """The training settings as the ledger keeps them."""
     return {
-        "members": members, "hidden": config.hidden, "lr": config.lr, "weight_decay": config.weight_decay,
-        "steps_per_round": settings.steps_per_round, "max_rounds": settings.max_rounds, "patience": settings.patience,
+        "members": members, "hidden": config.hidden, "damping": config.damping, "weight_decay": config.weight_decay,
+        "max_rounds": settings.max_rounds, "patience": settings.patience,
     }
 
 

@@ -728,7 +728,7 @@ def fit_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = Context(spark, data_dir)
     paths = ctx.challenger
     members = ctx.read(paths.members).select(
-        "year", "member", "d", "hidden", "seed", "lr", "weight_decay", F.size("params").alias("n_params")
+        "year", "member", "d", "hidden", "seed", "damping", "weight_decay", F.size("params").alias("n_params")
     )
     stops = CH.early_stopping(ctx.read(paths.history))
     return members.join(stops, on=["year", "member"], how="left")
@@ -815,10 +815,12 @@ def drift_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seeded random search of challenger settings on the earliest year (20 trials)."""
+    """Model-guided search of challenger settings over all years (20 trials)."""
     ctx = Context(spark, data_dir)
     paths = ctx.challenger
-    return HP.search(spark, ctx.read(paths.design), f"{paths.root}/search", trials=20)
+    # Every year's first bag, which all trials share.
+    bags = ctx.read(paths.bags).where(F.col("gid").endswith("|1")).withColumn("gid", F.substring_index("gid", "|", 1))
+    return HP.search(spark, ctx.read(paths.design), bags, f"{paths.root}/search", trials=20)
 
 
 def full_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
