@@ -109,13 +109,14 @@ def _iv_term(e: np.ndarray, m: np.ndarray, E: float, M: float) -> np.ndarray:
     return np.where((e > 0) & (m > 0) & np.isfinite(iv), iv, 0.0)
 
 
-def best_monotone_partition(e: np.ndarray, m: np.ndarray, E: float, M: float, min_share: float = 0.05) -> list[int]:
+def best_monotone_partition(e: np.ndarray, m: np.ndarray, E: float, M: float, min_share: float = 0.05, turns: int = 0) -> list[int]:
     """Boundaries of the IV-maximizing monotone merge of ordered pre-bins.
 
     Bins are runs of consecutive pre-bins holding at least ``min_share`` of
-    the rows; event rates must be non-decreasing or non-increasing. Dynamic
-    programming over (last bin start, last bin end) is exact; ties in IV go to
-    fewer bins. Returns boundary positions ``[0, b1, ..., P]``.
+    the rows; event rates must be non-decreasing or non-increasing, or change
+    direction up to ``turns`` times: once allows a peak or a valley. Dynamic
+    programming over (last bin start, last bin end, turns taken) is exact; ties
+    in IV go to fewer bins. Returns boundary positions ``[0, b1, ..., P]``.
     """
     P = len(e)
     n = float(e.sum() + m.sum())
@@ -134,8 +135,8 @@ def best_monotone_partition(e: np.ndarray, m: np.ndarray, E: float, M: float, mi
     ok = valid.tolist()
     best_overall: tuple[float, int, list[int]] | None = None
     for direction in (1, -1):
-        # state[(i, j)] = (iv, bins, path) for a prefix ending with bin [i, j)
-        state: dict[tuple[int, int], tuple[float, int, list[int]]] = {}
+        # state[(i, j, turned)] = (iv, bins, path) for a prefix ending with bin [i, j)
+        state: dict[tuple[int, int, int], tuple[float, int, list[int]]] = {}
         for j in range(1, P + 1):
             for i in range(0, j):
                 if not ok[i][j]:
@@ -143,19 +144,24 @@ def best_monotone_partition(e: np.ndarray, m: np.ndarray, E: float, M: float, mi
                 iv = ivs[i][j]
                 rate = rates[i][j]
                 if i == 0:
-                    cand = (iv, 1, [0, j])
-                else:
+                    state[(i, j, 0)] = (iv, 1, [0, j])
+                    continue
+                for turned in range(turns + 1):
+                    way = direction if turned % 2 == 0 else -direction
                     cand = None
                     for h in range(0, i):
-                        prev = state.get((h, i))
-                        if prev is None or direction * (rate - rates[h][i]) < 0:
+                        if way * (rate - rates[h][i]) < 0:
                             continue
-                        c = (prev[0] + iv, prev[1] + 1, prev[2] + [j])
-                        if cand is None or _better(c, cand):
-                            cand = c
-                if cand is not None:
-                    state[(i, j)] = cand
-        for (i, j), val in state.items():
+                        for before in range(max(turned - 1, 0), turned + 1):
+                            prev = state.get((h, i, before))
+                            if prev is None:
+                                continue
+                            c = (prev[0] + iv, prev[1] + 1, prev[2] + [j])
+                            if cand is None or _better(c, cand):
+                                cand = c
+                    if cand is not None:
+                        state[(i, j, turned)] = cand
+        for (i, j, _), val in state.items():
             if j == P and (best_overall is None or _better(val, best_overall)):
                 best_overall = val
     if best_overall is None:
@@ -182,7 +188,7 @@ _BINS_SCHEMA = T.StructType(
 )
 
 
-def _solve_bins(min_share: float):
+def _solve_bins(min_share: float, turns: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         year = int(pdf["year"].iloc[0])
         feature = str(pdf["feature"].iloc[0])
@@ -195,7 +201,7 @@ def _solve_bins(min_share: float):
             if pd.notna(pb):
                 e[int(pb)] += ee
                 m[int(pb)] += mm
-        bounds = best_monotone_partition(e, m, E, M, min_share)
+        bounds = best_monotone_partition(e, m, E, M, min_share, turns)
         rows = []
         for t in range(1, len(bounds)):
             a, b = bounds[t - 1], bounds[t]
@@ -208,14 +214,15 @@ def _solve_bins(min_share: float):
 
 
 def monotonic_bins(
-    train: DataFrame, features: Sequence[str] = spec.BINNED_FEATURES, min_share: float = 0.05, label: str = spec.TARGET
+    train: DataFrame, features: Sequence[str] = spec.BINNED_FEATURES, min_share: float = 0.05, label: str = spec.TARGET, turns: int = 0
 ) -> DataFrame:
     """Monotone, IV-maximizing bins with at least ``min_share`` of rows each.
 
     Pre-bins come from the 5%..95% percentile cuts; their class counts are
     one aggregate, and the exact merge runs per (year, feature) on that
     count table (at most 20 rows per group). Bins are ``[lo, hi)`` with null
-    for infinite ends.
+    for infinite ends. With ``turns=1`` event rates may also have one peak or
+    valley, as for loan sizes that are refused when very small or very large.
     """
     ship_package(train.sparkSession)
     cuts = prebin_cuts(train, features)
@@ -225,7 +232,7 @@ def monotonic_bins(
     groups = spine.join(counts, on=["year", "feature"], how="left").select(
         F.col("year").cast("int"), "feature", "cuts", "tot_e", "tot_m", "prebin", "e", "m"
     )
-    return groups.groupBy("year", "feature").applyInPandas(_solve_bins(min_share), _BINS_SCHEMA)
+    return groups.groupBy("year", "feature").applyInPandas(_solve_bins(min_share, turns), _BINS_SCHEMA)
 
 
 def bin_edges(bins: DataFrame) -> DataFrame:

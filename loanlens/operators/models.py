@@ -96,7 +96,7 @@ def newton_logistic(
         if d <= 4:
             stats = _sql_moments(spark, rows, by, d, x, label, w, beta, active, beta_schema, pairs)
         else:
-            stats = _arrow_moments(rows, by, d, x, label, weight, beta, active)
+            stats = moment_sums(rows, by, d, x, label, weight, beta, active)
         done = set()
         for g, (W, gsum, hsum) in stats.items():
             if W <= 0:
@@ -140,7 +140,7 @@ def _sql_moments(spark, rows, by, d, x, label, w, beta, active, beta_schema, pai
     return out
 
 
-def _arrow_moments(rows, by, d, x, label, weight, beta, active):
+def moment_sums(rows, by, d, x, label, weight, beta, active):
     """Gradient and Hessian sums per group from vectorized partial sums.
 
     Each Arrow batch contributes ``X^T (w (q - y))`` and ``X^T diag(w q(1-q)) X``
@@ -157,12 +157,10 @@ def _arrow_moments(rows, by, d, x, label, weight, beta, active):
     def partial(batches):
         acc: dict[tuple, np.ndarray] = {}
         for pdf in batches:
-            keys = list(zip(*[pdf[c] for c in by]))
             X_all = np.vstack(pdf[x].to_numpy()) if len(pdf) else np.zeros((0, d))
             y_all = pdf[label].to_numpy(dtype=float)
             w_all = pdf[weight].to_numpy(dtype=float) if weight else np.ones(len(pdf))
-            groups = pd.Series(range(len(pdf))).groupby(pd.Series(keys, dtype=object)).indices if len(pdf) else {}
-            for g, idx in groups.items():
+            for g, idx in pdf.groupby(by).indices.items():
                 g = tuple(g) if isinstance(g, tuple) else (g,)
                 if g not in coefs:
                     continue

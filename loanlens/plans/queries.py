@@ -27,6 +27,7 @@ from loanlens.operators import metrics as M
 from loanlens.operators import models as MD
 from loanlens.operators import prepare as P
 from loanlens.operators import profile as PR
+from loanlens.operators import resampling as RS
 from loanlens.operators import sampling as S
 from loanlens.plans import audit as AU
 from loanlens.plans import backtest as BT
@@ -578,6 +579,16 @@ def monotonic_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return ctx.read(ctx.scorecard.bins).select(F.col("year").cast("int"), "feature", "bin", "lo", "hi")
 
 
+def turning_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bins of the numeric features whose approval rates may have one peak or valley, with their rates and information values."""
+    ctx = Context(spark, data_dir)
+    train = ctx.modeled().where(F.col("split") == "train")
+    bins = materialize(spark, f"{ctx.root}/turning_bins", lambda: EN.monotonic_bins(train, turns=1), partition_by=())
+    return EN.bin_table(train, bins).join(bins, on=["year", "feature", "bin"], how="left").select(
+        "year", "feature", "bin", "lo", "hi", "count", "event_rate", "woe", "iv"
+    )
+
+
 def bin_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, WOE and IV per numeric bin on training rows."""
     ctx = Context(spark, data_dir)
@@ -644,6 +655,16 @@ def bootstrap_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(spark, path, make, partition_by=()).select("year", "b", "feature", "slope", "resample_size")
 
 
+def slope_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread of the scorecard's slopes over 200 resamples of all training rows, in one pass over them."""
+    ctx = Context(spark, data_dir)
+    sc = ctx.scorecard
+    train = ctx.read(sc.design).where(F.col("split") == "train")
+    slopes = RS.resampled_slopes(spark, train, ctx.read(sc.coefficients_all), SC.TERMS, SC.L2)
+    kept = slopes.join(F.broadcast(EN.kept_features(ctx.read(sc.woe_parameters))), on=["year", "feature"], how="left_semi")
+    return SC.coefficient_stability(materialize(spark, f"{sc.root}/resampled_slopes", lambda: kept, partition_by=()))
+
+
 def coefficient_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread of the bootstrap slopes per year and feature."""
     return SC.coefficient_stability(bootstrap_coefficients(spark, data_dir))
