@@ -15,7 +15,7 @@ def networks(d, count=5, seed=0):
     rng = np.random.default_rng(seed)
     nets = []
     for i in range(count):
-        net = CH.init_params(d, CH.NetConfig(seed=seed + i))
+        net = CH.init_params(d, CH.NetConfig(hidden=8, seed=seed + i))
         nets.append(net | {"v": rng.normal(0, 0.4, d), "b1": rng.normal(0, 0.3, 8), "b2": np.array([0.4])})
     return nets
 
