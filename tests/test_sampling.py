@@ -58,3 +58,10 @@ def test_bootstrap_sizes_and_mean_share(spark):
     assert set(per_b) == set(range(1, 51)) and set(per_b.values()) == {60}
     mean_times = reps.groupBy("app_id").agg((F.sum("times") / 50).alias("m")).agg(F.avg("m")).collect()[0][0]
     assert mean_times > 0
+
+
+def test_resamples_never_broadcast_the_rows(spark):
+    reps = S.bootstrap_resample(_rows(spark, 70, 30).select("year", "app_id"), b=5, cap=60)
+    assert reps.agg(F.sum("times")).first()[0] == 300
+    last_join = next(line for line in reps._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line)
+    assert "SortMergeJoin" in last_join and "row_idx" in last_join
