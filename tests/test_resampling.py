@@ -4,11 +4,13 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from loanlens import spec
 from loanlens.operators import encoding as EN
 from loanlens.operators import models as MD
 from loanlens.operators import resampling as RS
+from loanlens.plans import scorecard as SC
 
 TERMS = ("a", "b", "intercept")
 
@@ -66,3 +68,16 @@ def test_one_turn_equals_a_search_through_all_partitions(seed):
     found = EN.best_monotone_partition(e, m, E, M, 0.05, turns=1)
     assert value(found) == pytest.approx(max(map(value, every)))
     assert value(found) >= value(EN.best_monotone_partition(e, m, E, M, 0.05)) - 1e-12
+
+
+def test_refits_never_broadcast_the_training_rows(spark):
+    features = list(SC.FEATURES)
+    inputs = F.array(*[(F.hash("id", F.lit(k)) % 3).cast("double") for k in range(len(features))], F.lit(1.0))
+    train = spark.range(200).select(F.lit(2010).alias("year"), F.col("id").alias("app_id"), (F.hash("id") % 2 == 0).cast("int").alias("loan_status"), inputs.alias("_x"))
+    coefs = spark.createDataFrame([(2010, t, 0.0) for t in SC.TERMS], "year int, term string, coef double")
+    params = spark.createDataFrame([(2010, f, True) for f in features], "year int, feature string, kept boolean")
+    refits = SC.bootstrap_coefficients(spark, train, coefs, params, b=3)
+    found = refits.groupBy("b").agg(F.count("slope").alias("n"), F.max("resample_size").alias("size")).collect()
+    assert {r["b"]: (r["n"], r["size"]) for r in found} == {b: (len(features), 200) for b in (1, 2, 3)}
+    joins = [line for line in refits._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line and "app_id" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
