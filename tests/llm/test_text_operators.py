@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanlens.llm import decontaminate, license_notices, line_dedup, parity_join, permutation_index, queries, revisits, secret_parts, sentence_pieces, token_rollup, toxicity
+from loanlens.llm.text import stored
 
 SCHEMA = "doc_id long, text string, keep string, block long"
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -263,3 +264,18 @@ def test_nearest_vectors(spark):
         best = np.lexsort((np.arange(400), -scores.round(12)))[:5]
         hits += len({r["vec_id"] for r in found if r["query_id"] == q} & set(best.tolist()))
     assert len(found) == 40 and hits >= 36
+
+
+def shuffle_files(spark):
+    """Names of the shuffle files that this session keeps on disk."""
+    found = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {found.apply(i).getName() for i in range(found.size()) if found.apply(i).getName().startswith("shuffle_")}
+
+
+def test_stored_tables_leave_no_shuffle_files(spark, tmp_path):
+    before = shuffle_files(spark)
+    counts = spark.range(1000).repartition(5).groupBy((F.col("id") % 7).alias("k")).count()
+    table = stored(counts, str(tmp_path / "counts"))
+    assert not shuffle_files(spark) - before
+    assert table.agg(F.sum("count")).first()[0] == 1000
+    assert counts.agg(F.sum("count")).first()[0] == 1000
