@@ -67,3 +67,11 @@ def test_leakage_guard(spark):
     with pytest.raises(P.LeakageError):
         P.leakage_guard(df)
     assert P.leaked_columns(["a", "interest_rate", "loan_term"]) == ["loan_term", "interest_rate"]
+
+
+def test_latest_records_are_not_sorted_before_the_shuffle(spark):
+    rows = spark.createDataFrame([(2010, 1, 5, "a"), (2010, 1, 7, "b"), (2010, 2, 5, "c"), (2010, 2, 5, "c")], "year int, app_id long, filed_at int, text string")
+    latest = P.latest_records(rows, ["year", "app_id"], ["filed_at"])
+    assert sorted(tuple(r) for r in latest.collect()) == [(2010, 1, 7, "b"), (2010, 2, 5, "c")]
+    below = P.latest_records(rows, ["year", "app_id"], ["filed_at"])._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
+    assert "Sort" not in below
