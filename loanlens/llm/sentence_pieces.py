@@ -29,8 +29,9 @@ SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Longer words are relaxed on their own, so one of them can't hold up a batch.
 LONG = 64
-#: Words that a task remembers, and characters indexed at once.
-REMEMBERED, INDEXED = 500_000, 1_000_000
+#: Words that a task remembers, characters indexed at once, and characters of text split at once.
+#: An index takes some 150 bytes a character and split words some 20, in every task that runs.
+REMEMBERED, INDEXED, SPLIT = 500_000, 250_000, 1_000_000
 
 ENCODED = T.StructType(
     [
@@ -245,7 +246,7 @@ def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
 
         return work
 
-    return map_texts(docs, ENCODED, start, id_col, text_col)
+    return map_texts(docs, ENCODED, start, id_col, text_col, SPLIT)
 
 
 def decode_texts(tokens: DataFrame, model_path: str, id_col: str = "doc_id", tokens_col: str = "token_ids") -> DataFrame:

@@ -6,11 +6,12 @@ import random
 import brute
 import corpus_pipeline
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from loanlens.llm import decontaminate, license_notices, line_dedup, parity_join, permutation_index, queries, revisits, secret_parts, sentence_pieces, token_rollup, toxicity
-from loanlens.llm.text import stored
+from loanlens.llm.text import slices, stored
 
 SCHEMA = "doc_id long, text string, keep string, block long"
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -279,3 +280,11 @@ def test_stored_tables_leave_no_shuffle_files(spark, tmp_path):
     assert not shuffle_files(spark) - before
     assert table.agg(F.sum("count")).first()[0] == 1000
     assert counts.agg(F.sum("count")).first()[0] == 1000
+
+
+def test_encoding_splits_a_bounded_part_of_the_texts_at_once():
+    taken = []
+    batch = pa.RecordBatch.from_pydict({"id": list(range(40)), "text": ["ab " * 20_000] * 40})
+    for ids, texts in slices(batch, sentence_pieces.SPLIT):
+        taken.append(sum(map(len, texts)))
+    assert sum(taken) == 40 * 60_000 and max(taken) < sentence_pieces.SPLIT + 60_000
