@@ -1,3 +1,5 @@
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -84,3 +86,13 @@ def test_network_gradient_matches_finite_differences():
         lu, _ = CH.gradient_sums(CH.unflatten(up, 5, 3), X, y)
         ld, _ = CH.gradient_sums(CH.unflatten(dn, 5, 3), X, y)
         assert (lu - ld) / (2 * eps) == pytest.approx(g[i], abs=1e-5)
+
+
+def test_scorecard_fit_keeps_no_rows_in_memory(spark, monkeypatch):
+    from loanlens.plans import scorecard as SC
+
+    rows = [(2008, i % 3 % 2, [float(i % 5 == j) for j in range(len(SC.FEATURES))] + [1.0]) for i in range(200)]
+    train = spark.createDataFrame(rows, "year int, loan_status int, _x array<double>")
+    monkeypatch.setattr(type(train), "persist", lambda *_: pytest.fail("rows were kept in memory"))
+    fitted = {r["term"]: r["coef"] for r in SC.fit_weighted_logistic(spark, train).collect()}
+    assert set(fitted) == set(SC.TERMS) and all(map(math.isfinite, fitted.values()))
