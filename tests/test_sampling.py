@@ -65,3 +65,13 @@ def test_resamples_never_broadcast_the_rows(spark):
     assert reps.agg(F.sum("times")).first()[0] == 300
     last_join = next(line for line in reps._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line)
     assert "SortMergeJoin" in last_join and "row_idx" in last_join
+
+
+def test_split_looks_for_the_ends_of_its_parts_without_shuffling_the_table(spark):
+    plan = S.stratified_split(_rows(spark, 70, 30))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan.split("BroadcastExchange")[0]
+
+
+def test_split_keeps_rows_without_a_key(spark):
+    rows = _rows(spark, 9, 5).unionByName(spark.createDataFrame([(2008, None, 1)], "year int, app_id bigint, loan_status int"))
+    assert sorted(r["split"] for r in S.stratified_split(rows).collect()) == ["calibration"] * 2 + ["test"] * 3 + ["train"] * 10
