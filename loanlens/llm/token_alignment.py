@@ -6,10 +6,8 @@ every A token is linked with the B tokens that overlap it. Counts of linked ids
 over the whole corpus tell how an embedding table can be carried over from one
 vocabulary to the other.
 
-Most groups are one token on each side, and those hold the same bytes. A table made
-once from both vocabularies names each A id's partner, so such groups are counted in
-a vector as long as the vocabulary, one per task. Only the links of other groups
-are shuffled by pair, summed beforehand.
+Texts are tokenized once. Their links are stored beside them as pairs of ids; the
+corpus-wide counts are summed from those and then looked up for each of them.
 
 Neither tokenizer joins a space or line feed to what stands before it, so texts are
 aligned in short runs. A task aligns each distinct run once and looks it up after that.
@@ -20,19 +18,20 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from loanlens.llm.text import slices, stored, work_folder
+from loanlens.llm.text import as_array, slices, stored, work_folder
 from loanlens.llm.token_rollup import PATTERN
 from loanlens.session import ship_package
 
@@ -41,16 +40,20 @@ SPACE = "▁"
 REMEMBERED = 400_000
 #: Pairs of ids, with their counts, that are sent to every task at once.
 PAIRS_SENT = 2_000_000
+#: Links of aligned texts that one Python step works on at a time.
+LINKS_READ = 1_000_000
+#: Characters of text that are aligned at a time, and bytes of aligned texts that are written at a time.
+CHARS_READ, BYTES_WRITTEN = 1_000_000, 16 << 20
 #: Places where a text may be cut: before a space or line feed that follows no white space.
 CUT = re.compile(r"(?<=\S)(?=[ \n])")
 UNEVEN = re.compile(r"\s[ \n]|\0")
 
 LINKS = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.IntegerType()), T.StructField("n", T.LongType())])
-CARRIED = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("text", T.StringType()), T.StructField("n_best", T.LongType()), T.StructField("count_sum", T.LongType())])
-REPORT = T.StructType(
-    [T.StructField("doc_id", T.LongType())]
-    + [T.StructField(name, T.LongType()) for name in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")]
+REPORT = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+ALIGNED = T.StructType(
+    [T.StructField(name, T.LongType()) for name in REPORT[:-1]]
     + [T.StructField("groups_sha256", T.StringType())]
+    + [T.StructField("links", T.BinaryType())]
 )
 
 
@@ -102,13 +105,9 @@ class Aligner:
             self.a_bytes[i] = bytes(map(letters.get, entry)) if letters.keys() >= set(entry) else entry.encode()
         pieces = [self.b.id_to_piece(i) for i in range(len(self.b))]
         self.b_bytes = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
-        ids = {own: i for i, own in enumerate(self.b_bytes) if self.b.is_byte(i)}
-        ids |= {own: i for i, own in enumerate(self.b_bytes) if not (self.b.is_byte(i) or self.b.is_control(i) or self.b.is_unknown(i))}
         self.a_sizes, self.b_sizes = (np.array(list(map(len, own))) for own in (self.a_bytes, self.b_bytes))
         #: Every id as it is written within a group and at its end.
         self.written = [f"{i}{c}" for i in range(len(self.a_bytes)) for c in ",|"] + [f"{i}{c}" for i in range(len(self.b_bytes)) for c in ",;"]
-        #: The B id with the same bytes as each A id, or -1.
-        self.partner = np.array([ids.get(own, -1) for own in self.a_bytes])
         #: False if a piece holds a space or line feed behind something else; texts are then aligned whole.
         self.cuts = not any(re.search(r"[^ ] |[^\n]\n", own.decode("utf-8", "replace")) for own in self.b_bytes)
         self.quick = quick_encoder(self.a, self.a_bytes)
@@ -120,7 +119,6 @@ class Aligner:
         self.groups: list[str] = []
         self.sizes = np.empty((0, 5), np.int64)
         self.links = np.empty(0, np.int64)
-        self.single = np.empty(0, bool)
 
     def runs(self, text: str) -> list[str]:
         """A text, with a space in front, in runs that both tokenizers treat alone."""
@@ -162,7 +160,6 @@ class Aligner:
         total = np.concatenate([[0], np.cumsum(width)])
         partner = np.repeat(first - total[:-1], width) + np.arange(total[-1])
         links = np.repeat(a, width) << 32 | b[partner]
-        single = np.repeat((a_held == 1)[a_group] & (b_held == 1)[a_group], width)
 
         before_a, before_b = np.concatenate([[0], np.cumsum(b_held)]), np.cumsum(a_held)
         order = np.empty(len(a) + len(b), np.int64)
@@ -176,7 +173,12 @@ class Aligner:
         sizes = np.stack([np.diff(a_runs), np.diff(b_runs), n_groups, np.diff(total[a_runs]), ~np.array(good, bool)], axis=1)
         self.sizes = np.concatenate([self.sizes, sizes])
         self.links = np.concatenate([self.links, links])
-        self.single = np.concatenate([self.single, single])
+
+    def links_of(self, found: np.ndarray) -> np.ndarray:
+        """Links of all numbered runs in a row, as A id and B id in one number."""
+        width = self.sizes[found, 3]
+        before = np.cumsum(self.sizes[:, 3]) - self.sizes[:, 3]
+        return self.links[np.repeat(before[found] - np.cumsum(width) + width, width) + np.arange(width.sum())]
 
     def read(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Numbers of all texts' runs in a row, where each text's begin and end, and which texts count.
@@ -211,84 +213,81 @@ def aligner_files(spark: SparkSession, byte_path: str, piece_path: str) -> Calla
     return lambda: kept_aligner(*map(SparkFiles.get, names))
 
 
-def link_counts(texts: DataFrame, load: Callable[[], Aligner]) -> DataFrame:
-    """How often ids ``a`` and ``b`` are linked in all texts, as ``n``."""
+def aligned_texts(texts: DataFrame, load: Callable[[], Aligner]) -> DataFrame:
+    """Sizes and groups of every text's alignment, with its links as bytes of 64-bit numbers."""
+    arrow = to_arrow_schema(ALIGNED)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = load()
-        vector = np.zeros(len(aligner.partner), np.int64)
-        seen = np.zeros(len(aligner.numbers), np.int64)
-
-        def irregular() -> pa.RecordBatch:
-            """Add up the single groups known so far, and return the other links."""
-            times = np.repeat(seen, aligner.sizes[:, 3])
-            a = aligner.links >> 32
-            fast = aligner.single & (aligner.partner[a] == aligner.links & 0xFFFFFFFF)
-            np.add.at(vector, a[fast], times[fast])
-            pairs, at = np.unique(aligner.links[~fast], return_inverse=True)
-            n = np.zeros(len(pairs), np.int64)
-            np.add.at(n, at, times[~fast])
-            return batch_of(pairs >> 32, pairs & 0xFFFFFFFF, n)
-
         for batch in batches:
-            for _, own in slices(batch):
+            for ids, own in slices(batch, CHARS_READ):
                 if len(aligner.numbers) > REMEMBERED:
-                    yield irregular()
                     aligner.clear()
-                    seen = np.zeros(0, np.int64)
                 found, ends, counted = aligner.read(own)
-                now = np.bincount(found[np.repeat(counted, np.diff(ends))], minlength=len(aligner.numbers))
-                now[: len(seen)] += seen
-                seen = now
-        yield irregular()
-        ids = np.flatnonzero(vector)
-        yield batch_of(ids, aligner.partner[ids], vector[ids])
+                sizes = [sums(aligner.sizes[found, k], ends) * counted for k in range(4)]
+                numbers = found.tolist()
+                written = [";".join(map(aligner.groups.__getitem__, numbers[a:b])) if c else "" for a, b, c in zip(ends, ends[1:], counted)]
+                digests = [hashlib.sha256(w.encode()).hexdigest() if w else "" for w in written]
+                linked = aligner.links_of(found[np.repeat(counted, np.diff(ends))])
+                stops = np.concatenate([[0], np.cumsum(sizes[3])]).tolist()
+                links = [linked[x:y].tobytes() for x, y in zip(stops, stops[1:])]
+                nothing = np.zeros(len(ids), np.int64)
+                out = [ids, *sizes, nothing, nothing, digests, links]
+                yield pa.RecordBatch.from_arrays([as_array(values, field.type) for values, field in zip(out, arrow)], schema=arrow)
+
+    return texts.select("doc_id", "text").mapInArrow(run, ALIGNED)
+
+
+def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of aligned texts, cut so that each holds about ``LINKS_READ`` links.
+
+    The aligner that this worker may have kept is of no more use and makes room.
+    """
+    kept_aligner.cache_clear()
+    for batch in batches:
+        upto = np.cumsum(pc.binary_length(batch.column("links")).to_numpy().astype(np.int64)) // 8
+        cuts = (np.flatnonzero(np.diff(upto // LINKS_READ)) + 1).tolist()
+        for start, end in zip([0, *cuts], [*cuts, len(batch)]):
+            yield batch.slice(start, end - start)
+
+
+def linked_pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """All links of a batch of aligned texts in a row, and where each text's begin and end."""
+    column = batch.column("links")
+    ends = np.concatenate([[0], np.cumsum(pc.binary_length(column).to_numpy().astype(np.int64))]) // 8
+    return np.frombuffer(b"".join(column.to_pylist()), np.int64), ends
 
-    def batch_of(a: np.ndarray, b: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        some = n > 0
-        return pa.RecordBatch.from_arrays([pa.array(a[some].astype(np.int32)), pa.array(b[some].astype(np.int32)), pa.array(n[some])], ["a", "b", "n"])
 
-    return texts.select("doc_id", "text").mapInArrow(run, LINKS).groupBy("a", "b").agg(F.sum("n").alias("n"))
+def link_counts(aligned: DataFrame) -> DataFrame:
+    """How often ids ``a`` and ``b`` are linked in all texts, as ``n``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches):
+            pairs, n = np.unique(linked_pairs(batch)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array((pairs >> 32).astype(np.int32)), pa.array(pairs.astype(np.int32)), pa.array(n)], ["a", "b", "n"])
 
+    return aligned.select("links").mapInArrow(run, LINKS).groupBy("a", "b").agg(F.sum("n").alias("n"))
 
-def with_counts(texts: DataFrame, load: Callable[[], Aligner], links: DataFrame, last: bool) -> DataFrame:
-    """Add the corpus counts of some links to every text's sums; with the last ones, make the report."""
+
+def with_counts(aligned: DataFrame, links: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the corpus counts of some links to every text's sums; returns the columns ``names``."""
     sent = links.select((F.shiftleft(F.col("a").cast("long"), 32) + F.col("b")).alias("pair"), "n", "best").toArrow().sort_by("pair")
     pairs, times, best = (sent[name].to_numpy() for name in ("pair", "n", "best"))
-    shared = texts.sparkSession.sparkContext.broadcast((np.append(pairs, -1), np.append(times, 0), np.append(best, False)))
-    schema = REPORT if last else CARRIED
-    arrow = to_arrow_schema(schema)
+    shared = aligned.sparkSession.sparkContext.broadcast((np.append(pairs, -1), np.append(times, 0), np.append(best, False)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = load()
         pairs, times, best = shared.value
-        worth, valued = np.zeros((0, 2), np.int64), 0
-        for batch in batches:
-            at = 0
-            for ids, own in slices(batch):
-                if len(aligner.numbers) > REMEMBERED:
-                    aligner.clear()
-                    worth, valued = worth[:0], 0
-                found, ends, counted = aligner.read(own)
-                links, stops = aligner.links[valued:], np.concatenate([[0], np.cumsum(aligner.sizes[len(worth) :, 3])])
-                valued = len(aligner.links)
-                place = np.searchsorted(pairs[:-1], links)
-                held = pairs[place] == links
-                fresh = np.stack([sums(held & best[place], stops), sums(held * times[place], stops)], axis=1)
-                worth = np.concatenate([worth, fresh])
-                carried = [column.slice(at, len(ids)).to_numpy() for column in batch.columns[2:]]
-                at += len(ids)
-                n_best, count_sum = (sums(worth[found, k], ends) * counted + carried[k] for k in (0, 1))
-                if not last:
-                    out = [ids, own, n_best, count_sum]
-                else:
-                    sizes = [sums(aligner.sizes[found, k], ends) * counted for k in range(4)]
-                    numbers = found.tolist()
-                    written = [";".join(map(aligner.groups.__getitem__, numbers[a:b])) if c else "" for a, b, c in zip(ends, ends[1:], counted)]
-                    out = [ids, *sizes, n_best, count_sum, [hashlib.sha256(w.encode()).hexdigest() if w else "" for w in written]]
-                yield pa.RecordBatch.from_arrays([pa.array(values, field.type) for values, field in zip(out, arrow)], schema=arrow)
-
-    return texts.mapInArrow(run, schema)
+        for batch in bounded(batches):
+            linked, ends = linked_pairs(batch)
+            place = np.searchsorted(pairs[:-1], linked)
+            held = pairs[place] == linked
+            for name, values in (("n_best", held & best[place]), ("count_sum", held * times[place])):
+                at = batch.schema.get_field_index(name)
+                total = batch.column(at).to_numpy() + sums(values, ends)
+                batch = batch.set_column(at, batch.schema.field(at), pa.array(total))
+            yield batch.select(names)
+
+    return aligned.mapInArrow(run, T.StructType([ALIGNED[name] for name in names]))
 
 
 def align_tokens(docs: DataFrame, byte_path: str, piece_path: str, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
@@ -308,11 +307,12 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str, id_col: str =
     ship_package(spark)
     load = aligner_files(spark, byte_path, piece_path)
     folder = work_folder(spark, "token-alignment")
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.lit(0).cast("long").alias("n_best"), F.lit(0).cast("long").alias("count_sum"))
-    counts = stored(link_counts(texts, load), f"{folder}/counts")
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    aligned = stored(aligned_texts(texts, load), f"{folder}/aligned", BYTES_WRITTEN)
+    counts = stored(link_counts(aligned), f"{folder}/counts")
     highest = counts.groupBy("b").agg(F.max("n").alias("most"))
     links = stored(counts.join(F.broadcast(highest), "b").select("a", "b", "n", (F.col("n") == F.col("most")).alias("best")), f"{folder}/links")
     parts = max(1, -(-links.count() // PAIRS_SENT))
     for k in range(parts - 1):
-        texts = stored(with_counts(texts, load, links.where(F.pmod(F.xxhash64("a", "b"), F.lit(parts)) == k), False), f"{folder}/texts-{k}")
-    return with_counts(texts, load, links.where(F.pmod(F.xxhash64("a", "b"), F.lit(parts)) == parts - 1), True), links
+        aligned = stored(with_counts(aligned, links.where(F.pmod(F.xxhash64("a", "b"), F.lit(parts)) == k), ALIGNED.names), f"{folder}/aligned-{k}", BYTES_WRITTEN)
+    return with_counts(aligned, links.where(F.pmod(F.xxhash64("a", "b"), F.lit(parts)) == parts - 1), REPORT), links

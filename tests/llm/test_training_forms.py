@@ -91,6 +91,7 @@ def libraries():
 def test_alignment_of_whole_texts(spark, monkeypatch, sent, remembered):
     monkeypatch.setattr(token_alignment, "PAIRS_SENT", sent)
     monkeypatch.setattr(token_alignment, "REMEMBERED", remembered)
+    monkeypatch.setattr(token_alignment, "LINKS_READ", sent // 2)
     odd = [None, "", " ", "\n", "a  b \n\n c", "don't \t stop\r\n now", "日本語 🎉 ünï", "<s> <|endoftext|> <0x41>", "has ▁ mark", "nul \0 \x1f\xa0 x　 y", "q" * 400]
     rng = random.Random(8)
     rows = list(enumerate(odd + [" ".join(rng.choice(["token", "isation", "Über", "re-run", "2024", "the", "xqz,"]) for _ in range(30)) for _ in range(25)]))
@@ -98,6 +99,8 @@ def test_alignment_of_whole_texts(spark, monkeypatch, sent, remembered):
     report, links = token_alignment.align_tokens(table(spark, rows), f"{TOKENIZERS}/byte_bpe_50k.json", f"{TOKENIZERS}/piece_bpe_32k.model")
     assert {r[0]: tuple(r[1:]) for r in report.collect()} == brute.alignments(rows, *libraries())
     assert links.agg(F.sum("n")).first()[0] == report.agg(F.sum("n_links")).first()[0]
+    # The report is made from the stored alignment, so no text is tokenized a second time.
+    assert report.inputFiles() and all("/aligned" in file for file in report.inputFiles())
 
 
 def test_empty_tables(spark):
