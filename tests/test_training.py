@@ -82,3 +82,14 @@ def test_proposals_go_where_trials_did_well():
     points = np.array([[0.8, 0.8, 0.8], [0.1, 0.1, 0.1]])
     good, bad = HP.expected_gain(known, aucs, points)
     assert good > bad >= 0
+
+
+def test_parts_are_packed_without_loss(spark):
+    rng = np.random.default_rng(5)
+    table = np.column_stack([rng.normal(size=(37, 2)), rng.random((37, 5)) < 0.3, np.zeros(37)])
+    assert (CH.unpack_rows(*CH.pack_rows(table)) == table).all()
+    bags = invented(spark, 400).select(F.col("year").cast("string").alias("gid"), "x", "label")
+    packed = CH.dealt_parts(bags, part_rows=50).collect()
+    # Rounds read one row per part, not one per application.
+    assert len({(r["gid"], r["part"]) for r in packed}) == len(packed) <= 8
+    assert sum(r["rows"] for r in packed) == 400
