@@ -90,3 +90,17 @@ def test_index_codes_with_sentinels(spark):
     rows = spark.createDataFrame([(2008, "a"), (2008, "zzz"), (2008, None)], "year int, c string")
     got = [r["idx_c"] for r in EN.index_columns(rows, vocab, ["c"]).collect()]
     assert got == [2, 1, 0]
+
+
+def test_bins_are_counted_in_one_pass(spark):
+    """Nulls, values on an edge, a bin without rows and a year that the bins don't know; the rows are read once for all counts."""
+    rows = [(2008, x, y) for x, y in [(None, 1), (None, 0), (1.0, 1), (2.0, 0), (2.5, 1), (float("nan"), 0)]] + [(2009, 1.0, 1)]
+    train = spark.createDataFrame(rows, "year int, amount double, loan_status int")
+    bins = spark.createDataFrame(
+        [(2008, "amount", 1, None, 2.0), (2008, "amount", 2, 2.0, 3.0), (2008, "amount", 3, 3.0, 4.0), (2008, "amount", 4, 4.0, None)],
+        "year int, feature string, bin int, lo double, hi double",
+    )
+    table = EN.bin_table(train, bins, features=["amount"])
+    found = {r["bin"]: (r["count"], r["e"], r["m"]) for r in table.collect()}
+    assert found == {0: (2, 1, 1), 1: (1, 1, 0), 2: (2, 1, 1), 3: (0, 0, 0), 4: (1, 0, 1)}
+    assert table._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
