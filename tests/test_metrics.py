@@ -71,3 +71,11 @@ def test_model_lift_and_trajectory(spark):
     rows = {r["year"]: r for r in M.model_lift(auc).collect()}
     assert rows[2008]["lift_bp"] == pytest.approx(300.0) and rows[2008]["era"] == "Post-Crisis"
     assert rows[2019]["challenger_auc"] is None and rows[2019]["lift_bp"] is None
+
+
+def test_auc_computes_the_scores_once(spark):
+    s = _scores(spark, [0, 1, 1], [0.2, 0.5, 0.9])
+    # Scores may come from a costly model, so no second branch of the plan may compute them again.
+    costly = s.mapInPandas(lambda batches: batches, s.schema)
+    plan = M.auc_gini(costly)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInPandas") == 1

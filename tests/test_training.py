@@ -93,3 +93,19 @@ def test_parts_are_packed_without_loss(spark):
     # Rounds read one row per part, not one per application.
     assert len({(r["gid"], r["part"]) for r in packed}) == len(packed) <= 8
     assert sum(r["rows"] for r in packed) == 400
+
+
+def test_scores_keep_the_columns_of_their_rows(spark):
+    rows = invented(spark, 40).withColumn("app_id", F.monotonically_increasing_id())
+    config = CH.NetConfig(hidden=2, seed=1)
+    params = CH.flatten(CH.init_params(3, config))
+    scored = CH.score_rows(rows, {"2008|1": params, "2009|1": params}, {"2008|1": (3, 2), "2009|1": (3, 2)}, {2008: ["2008|1"], 2009: ["2009|1"]}, keep=("label",))
+    # Joining the scores with their rows again would shuffle both.
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+    known = {r["app_id"]: r for r in rows.collect()}
+    found = scored.collect()
+    assert len(found) == 40
+    for r in found:
+        own = known[r["app_id"]]
+        assert (r["year"], r["label"], r["n_members"], r["uncertainty"]) == (own["year"], own["label"], 1, 0.0)
+        assert r["score"] == pytest.approx(CH.probability(CH.unflatten(params, 3, 2), np.array([own["x"]]))[0])
