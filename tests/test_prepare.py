@@ -75,3 +75,12 @@ def test_latest_records_are_not_sorted_before_the_shuffle(spark):
     assert sorted(tuple(r) for r in latest.collect()) == [(2010, 1, 7, "b"), (2010, 2, 5, "c")]
     below = P.latest_records(rows, ["year", "app_id"], ["filed_at"])._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
     assert "Sort" not in below
+
+
+def test_tasks_that_sort_filings_follow_the_number_of_rows(spark, monkeypatch):
+    rows = spark.range(90).selectExpr("2010 AS year", "id AS app_id", "1 AS filed_at", "'same text in every row' AS text")
+    monkeypatch.setattr(P, "ROWS_PER_SORT", 3)
+    latest = P.latest_records(rows, ["year", "app_id"], ["filed_at"])
+    assert latest.count() == 90
+    # A number given for the shuffle keeps Spark from joining parts that are small only while compressed.
+    assert "30), REPARTITION_BY_NUM" in latest._jdf.queryExecution().executedPlan().toString()
